@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from gridcast.plans import ingest, ingest_sql
+from gridcast.plans import features, features_sql, ingest, ingest_sql
 
 CASES = {
     "ingest_readings": (ingest.ingest_readings, ingest_sql.INGEST_READINGS_SQL, ["site_id", "channel", "day"]),
@@ -31,6 +31,28 @@ CASES = {
         ["site_id", "channel", "day", "horizon"],
     ),
     "latest_state": (ingest.latest_state, ingest_sql.LATEST_STATE_SQL, ["site_id", "channel"]),
+    "feature_snapshot": (features.feature_snapshot, features_sql.FEATURE_SNAPSHOT_SQL, ["site_id", "channel", "day"]),
+    "autocorrelation": (features.autocorrelation, features_sql.AUTOCORRELATION_SQL, ["site_id", "channel"]),
+    "significant_lags": (features.significant_lags, features_sql.SIGNIFICANT_LAGS_SQL, ["site_id", "channel"]),
+    "classify_series": (features.classify_series, features_sql.CLASSIFY_SERIES_SQL, ["site_id", "channel"]),
+    "feature_plan": (features.feature_plan, features_sql.FEATURE_PLAN_SQL, ["site_id", "channel"]),
+    "select_features": (
+        features.select_features,
+        features_sql.SELECT_FEATURES_SQL,
+        ["site_id", "channel", "horizon"],
+    ),
+    "temporal_split": (features.temporal_split, features_sql.TEMPORAL_SPLIT_SQL, ["site_id", "channel", "day"]),
+    "cv_folds": (features.cv_folds, features_sql.CV_FOLDS_SQL, ["site_id", "channel", "fold"]),
+    "dataset_summary": (features.dataset_summary, features_sql.DATASET_SUMMARY_SQL, ["site_id", "channel", "part"]),
+    "monthly_temperature": (features.monthly_temperature, features_sql.MONTHLY_TEMPERATURE_SQL, ["site_id", "month"]),
+    "naive_forecast_metrics": (
+        features.naive_forecast_metrics,
+        features_sql.NAIVE_FORECAST_METRICS_SQL,
+        ["site_id", "channel", "horizon"],
+    ),
+    "fit_linear": (features.fit_linear, features_sql.FIT_LINEAR_SQL, ["site_id", "channel", "horizon"]),
+    "fit_ridge": (features.fit_ridge, features_sql.FIT_RIDGE_SQL, ["site_id", "channel", "horizon"]),
+    "fit_lasso": (features.fit_lasso, features_sql.FIT_LASSO_SQL, ["site_id", "channel", "horizon"]),
 }
 
 
