@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from gridcast.plans import features, features_sql, ingest, ingest_sql
+from gridcast.plans import features, features_sql, ingest, ingest_sql, requests, requests_sql
 
 CASES = {
     "ingest_readings": (ingest.ingest_readings, ingest_sql.INGEST_READINGS_SQL, ["site_id", "channel", "day"]),
@@ -53,6 +53,26 @@ CASES = {
     "fit_linear": (features.fit_linear, features_sql.FIT_LINEAR_SQL, ["site_id", "channel", "horizon"]),
     "fit_ridge": (features.fit_ridge, features_sql.FIT_RIDGE_SQL, ["site_id", "channel", "horizon"]),
     "fit_lasso": (features.fit_lasso, features_sql.FIT_LASSO_SQL, ["site_id", "channel", "horizon"]),
+    "validate_requests": (requests.validate_requests, requests_sql.VALIDATE_REQUESTS_SQL, ["request_id"]),
+    "history_range": (requests.history_range, requests_sql.HISTORY_RANGE_SQL, ["request_id", "channel", "day"]),
+    "consumption_breakdown": (
+        requests.consumption_breakdown,
+        requests_sql.CONSUMPTION_BREAKDOWN_SQL,
+        ["request_id", "channel"],
+    ),
+    "date_spine": (requests.date_spine, requests_sql.DATE_SPINE_SQL, ["request_id", "day"]),
+    "resolve_horizon": (requests.resolve_horizon, requests_sql.RESOLVE_HORIZON_SQL, ["request_id", "day"]),
+    "price_indicator": (requests.price_indicator, requests_sql.PRICE_INDICATOR_SQL, ["request_id"]),
+    "explain_lookup": (requests.explain_lookup, requests_sql.EXPLAIN_LOOKUP_SQL, ["request_id"]),
+    "price_range": (requests.price_range, requests_sql.PRICE_RANGE_SQL, ["request_id", "ts"]),
+    "price_estimate": (requests.price_estimate, requests_sql.PRICE_ESTIMATE_SQL, ["request_id"]),
+    "price_fallback": (requests.price_fallback, requests_sql.PRICE_FALLBACK_SQL, ["request_id"]),
+    "daily_price_summary": (
+        requests.daily_price_summary,
+        requests_sql.DAILY_PRICE_SUMMARY_SQL,
+        ["indicator_id", "day"],
+    ),
+    "daily_energy_cost": (requests.daily_energy_cost, requests_sql.DAILY_ENERGY_COST_SQL, ["site_id", "day"]),
 }
 
 
