@@ -5,7 +5,18 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from gridcast.plans import features, features_sql, ingest, ingest_sql, requests, requests_sql
+from gridcast.plans import (
+    features,
+    features_sql,
+    forecasting,
+    forecasting_sql,
+    ingest,
+    ingest_sql,
+    registry,
+    registry_sql,
+    requests,
+    requests_sql,
+)
 
 CASES = {
     "ingest_readings": (ingest.ingest_readings, ingest_sql.INGEST_READINGS_SQL, ["site_id", "channel", "day"]),
@@ -73,6 +84,41 @@ CASES = {
         ["indicator_id", "day"],
     ),
     "daily_energy_cost": (requests.daily_energy_cost, requests_sql.DAILY_ENERGY_COST_SQL, ["site_id", "day"]),
+    "load_models": (registry.load_models, registry_sql.LOAD_MODELS_SQL, ["site_id", "channel", "horizon"]),
+    "save_models": (registry.save_models, registry_sql.SAVE_MODELS_SQL, ["site_id", "channel", "horizon"]),
+    "metrics_by_channel": (
+        registry.metrics_by_channel,
+        registry_sql.METRICS_BY_CHANNEL_SQL,
+        ["site_id", "channel", "horizon"],
+    ),
+    "metric_pivot": (registry.metric_pivot, registry_sql.METRIC_PIVOT_SQL, ["site_id", "metric", "horizon"]),
+    "best_by_horizon": (registry.best_by_horizon, registry_sql.BEST_BY_HORIZON_SQL, ["site_id", "horizon"]),
+    "top_features": (registry.top_features, registry_sql.TOP_FEATURES_SQL, ["site_id", "channel", "horizon", "rank"]),
+    "model_catalog": (registry.model_catalog, registry_sql.MODEL_CATALOG_SQL, ["site_id", "channel", "horizon"]),
+    "tree_importance": (
+        registry.tree_importance,
+        registry_sql.TREE_IMPORTANCE_SQL,
+        ["site_id", "channel", "horizon", "feature"],
+    ),
+    "shap_importance": (
+        registry.shap_importance,
+        registry_sql.SHAP_IMPORTANCE_SQL,
+        ["site_id", "channel", "horizon", "feature"],
+    ),
+    "importance_table": (registry.importance_table, registry_sql.IMPORTANCE_TABLE_SQL, ["entry_id", "pos"]),
+    "serving_features": (
+        forecasting.serving_features,
+        forecasting_sql.SERVING_FEATURES_SQL,
+        ["site_id", "channel", "horizon"],
+    ),
+    "fill_missing_features": (
+        forecasting.fill_missing_features,
+        forecasting_sql.FILL_MISSING_FEATURES_SQL,
+        ["site_id", "channel", "horizon", "feature"],
+    ),
+    "score_models": (forecasting.score_models, forecasting_sql.SCORE_MODELS_SQL, ["site_id", "channel", "horizon"]),
+    "forecast_range": (forecasting.forecast_range, forecasting_sql.FORECAST_RANGE_SQL, ["request_id", "day", "channel"]),
+    "forecast_date": (forecasting.forecast_date, forecasting_sql.FORECAST_DATE_SQL, ["request_id"]),
 }
 
 
