@@ -16,6 +16,8 @@ from gridcast.plans import (
     registry_sql,
     requests,
     requests_sql,
+    streams,
+    streams_sql,
 )
 
 CASES = {
@@ -119,6 +121,22 @@ CASES = {
     "score_models": (forecasting.score_models, forecasting_sql.SCORE_MODELS_SQL, ["site_id", "channel", "horizon"]),
     "forecast_range": (forecasting.forecast_range, forecasting_sql.FORECAST_RANGE_SQL, ["request_id", "day", "channel"]),
     "forecast_date": (forecasting.forecast_date, forecasting_sql.FORECAST_DATE_SQL, ["request_id"]),
+    "stream_readings_upsert": (
+        streams.stream_readings_upsert,
+        streams_sql.STREAM_READINGS_UPSERT_SQL,
+        ["site_id", "channel", "day"],
+    ),
+    "stream_daily_site_usage": (
+        streams.stream_daily_site_usage,
+        streams_sql.STREAM_DAILY_SITE_USAGE_SQL,
+        ["site_id", "day"],
+    ),
+    "stream_prices_upsert": (streams.stream_prices_upsert, streams_sql.STREAM_PRICES_UPSERT_SQL, ["indicator_id", "ts"]),
+    "merge_model_registry": (
+        streams.merge_model_registry,
+        streams_sql.MERGE_MODEL_REGISTRY_SQL,
+        ["site_id", "channel", "horizon"],
+    ),
 }
 
 
