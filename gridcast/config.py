@@ -47,7 +47,7 @@ class Settings:
     xgb_depth: int = 6
     xgb_rate: float = 0.3
     xgb_lambda: float = 1.0
-    tree_bins: int = 256
+    tree_bins: int = 32
     seed: int = 42
     # linear candidates
     ridge_alpha: float = 1.0

@@ -1,0 +1,196 @@
+"""The six candidate regressors, fitted on one series-horizon group's arrays.
+
+Every function fits K models at once, one per boolean mask of training rows
+(the CV folds and the final refit share a call), and returns predictions
+for all rows of the group, so the caller scores validation and test rows
+without a second pass.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+
+from gridcast.config import DEFAULTS, Settings
+from gridcast.operators import trees
+
+
+@dataclass
+class Fitted:
+    """K fitted models of one kind: predictions for every row, and for the
+    last mask (the refit) its parameters or trees and importances."""
+
+    predictions: np.ndarray  # (K, n)
+    intercept: float | None = None
+    coef: np.ndarray | None = None
+    forest: trees.Forest | None = None
+    base: float = 0.0
+    importances: np.ndarray | None = None  # per feature, sums to 1 when any split
+
+
+def group_seed(key: str, s: Settings = DEFAULTS) -> int:
+    """Deterministic seed from the configured seed and the group key."""
+    return (s.seed * 1_000_003 + zlib.crc32(key.encode("utf-8"))) % (2**32)
+
+
+def _centred(x: np.ndarray, y: np.ndarray, mask: np.ndarray):
+    xm = x[mask].mean(axis=0)
+    ym = y[mask].mean()
+    return x[mask] - xm, y[mask] - ym, xm, ym
+
+
+def fit_linear_models(x: np.ndarray, y: np.ndarray, masks: np.ndarray, kind: str, s: Settings = DEFAULTS) -> Fitted:
+    """Least squares (minimum-norm when singular), ridge (penalty on the
+    coefficients only) or lasso (coordinate descent on the centred data,
+    objective SSE/(2m) + alpha * sum |beta|), each with a free intercept."""
+    preds = np.zeros((len(masks), len(y)))
+    last = (None, None)
+    for k, mask in enumerate(masks):
+        xc, yc, xm, ym = _centred(x, y, mask)
+        if kind == "LinearRegression":
+            beta = np.linalg.lstsq(xc, yc, rcond=None)[0]
+        elif kind == "Ridge":
+            beta = np.linalg.solve(xc.T @ xc + s.ridge_alpha * np.eye(x.shape[1]), xc.T @ yc)
+        else:
+            beta = lasso_cd(xc, yc, s.lasso_alpha)
+        b0 = ym - xm @ beta
+        preds[k] = b0 + x @ beta
+        last = (float(b0), beta)
+    return Fitted(predictions=preds, intercept=last[0], coef=last[1])
+
+
+def lasso_cd(xc: np.ndarray, yc: np.ndarray, alpha: float, max_iter: int = 1000, tol: float = 1e-4) -> np.ndarray:
+    m, f = xc.shape
+    beta = np.zeros(f)
+    norms = (xc * xc).sum(axis=0)
+    resid = yc.copy()
+    scale = max(np.abs(yc).max(), 1e-12)
+    for _ in range(max_iter):
+        max_change = 0.0
+        for j in range(f):
+            if norms[j] == 0:
+                continue
+            old = beta[j]
+            rho = xc[:, j] @ resid + norms[j] * old
+            new = np.sign(rho) * max(abs(rho) - m * alpha, 0.0) / norms[j]
+            if new != old:
+                resid -= xc[:, j] * (new - old)
+                beta[j] = new
+                max_change = max(max_change, abs(new - old) * np.sqrt(norms[j]))
+        if max_change <= tol * scale:
+            break
+    return beta
+
+
+def _normalised(v: np.ndarray) -> np.ndarray:
+    total = v.sum()
+    return v / total if total > 0 else np.zeros_like(v)
+
+
+def _tree_importance(forest: trees.Forest, f: int, tree_ids) -> np.ndarray:
+    """Mean over trees with a split of each tree's normalised split gain."""
+    per_tree = []
+    for t in tree_ids:
+        sel = (forest.tree == t) & (forest.feature >= 0)
+        if sel.any():
+            per_tree.append(_normalised(np.bincount(forest.feature[sel], weights=forest.gain[sel], minlength=f)))
+    return _normalised(np.mean(per_tree, axis=0)) if per_tree else np.zeros(f)
+
+
+def fit_random_forest(x: np.ndarray, y: np.ndarray, masks: np.ndarray, seed: int, s: Settings = DEFAULTS) -> Fitted:
+    """Mean of ``n_trees`` fully grown trees, each on a bootstrap sample of
+    the training rows, every feature considered at every split."""
+    k_fits, n = masks.shape
+    rng = np.random.default_rng(seed)
+    t = s.n_trees
+    w = np.zeros((k_fits * t, n))
+    for k, mask in enumerate(masks):
+        idx = np.nonzero(mask)[0]
+        draws = rng.integers(0, len(idx), size=(t, len(idx)))
+        for j in range(t):
+            w[k * t + j] = np.bincount(idx[draws[j]], minlength=n)
+    xb, thr = trees.bin_features(x, s.tree_bins)
+    forest, leaf_of = trees.grow(xb, thr, w * y[None, :], w, max_depth=None, lam=0.0, min_leaf=1.0)
+    preds = forest.value[leaf_of].reshape(k_fits, t, n).mean(axis=1)
+    last = trees.take_trees(forest, range((k_fits - 1) * t, k_fits * t))
+    imp = _tree_importance(last, x.shape[1], range(t))
+    last.value = last.value / t
+    return Fitted(predictions=preds, forest=last, base=0.0, importances=imp)
+
+
+def _boost(x, y, masks, depth: int, rate: float, lam: float, s: Settings, gain_mean: bool) -> Fitted:
+    k_fits, n = masks.shape
+    w = masks.astype(float)
+    base = np.array([y[m].mean() for m in masks])
+    pred = np.repeat(base[:, None], n, axis=1)
+    xb, thr = trees.bin_features(x, s.tree_bins)
+    rounds = []
+    for _ in range(s.n_trees):
+        resid = (y[None, :] - pred) * w
+        forest, leaf_of = trees.grow(xb, thr, resid, w, max_depth=depth, lam=lam, min_leaf=1.0)
+        pred = pred + rate * forest.value[leaf_of]
+        rounds.append(trees.take_trees(forest, [k_fits - 1]))
+    last = trees.concat(rounds)
+    last.value = last.value * rate
+    f = x.shape[1]
+    if gain_mean:
+        sel = last.feature >= 0
+        gains = np.bincount(last.feature[sel], weights=last.gain[sel], minlength=f)
+        counts = np.bincount(last.feature[sel], minlength=f)
+        imp = _normalised(np.where(counts > 0, gains / np.maximum(counts, 1), 0.0))
+    else:
+        imp = _tree_importance(last, f, range(last.n_trees))
+    return Fitted(predictions=pred, forest=last, base=float(base[-1]), importances=imp)
+
+
+def fit_gradient_boosting(x, y, masks, seed: int, s: Settings = DEFAULTS) -> Fitted:
+    """Boosted depth-3 trees on squared-error residuals, starting from the mean."""
+    return _boost(x, y, masks, s.gb_depth, s.gb_rate, 0.0, s, gain_mean=False)
+
+
+def fit_regularized_boosting(x, y, masks, seed: int, s: Settings = DEFAULTS) -> Fitted:
+    """Boosted depth-6 trees with leaf values Σ residual / (n + λ)."""
+    return _boost(x, y, masks, s.xgb_depth, s.xgb_rate, s.xgb_lambda, s, gain_mean=True)
+
+
+def fit_candidate(name: str, x, y, masks, seed: int, s: Settings = DEFAULTS) -> Fitted:
+    if name == "RandomForest":
+        return fit_random_forest(x, y, masks, seed, s)
+    if name == "GradientBoosting":
+        return fit_gradient_boosting(x, y, masks, seed, s)
+    if name == "XGBoost":
+        return fit_regularized_boosting(x, y, masks, seed, s)
+    return fit_linear_models(x, y, masks, name, s)
+
+
+def predict(fitted_base: float, forest: trees.Forest | None, intercept, coef, x: np.ndarray) -> np.ndarray:
+    if forest is not None:
+        return fitted_base + trees.predict_trees(forest, x).sum(axis=0)
+    return intercept + x @ np.asarray(coef)
+
+
+def fold_masks(n_train: int, n: int, folds: int) -> np.ndarray:
+    """Expanding time-ordered folds on the first n_train rows: with
+    t = n_train div (folds + 1), fold f trains on rows before
+    n_train - (folds + 1 - f) t and validates on the next t rows. Returns
+    (train masks, validation masks), one row per fold."""
+    t = n_train // (folds + 1)
+    train = np.zeros((folds, n), dtype=bool)
+    valid = np.zeros((folds, n), dtype=bool)
+    for f in range(1, folds + 1):
+        start = n_train - (folds + 1 - f) * t
+        train[f - 1, :start] = True
+        valid[f - 1, start : start + t] = True
+    return train, valid
+
+
+def metrics(actual: np.ndarray, predicted: np.ndarray) -> tuple[float, float, float]:
+    e = predicted - actual
+    mae = float(np.mean(np.abs(e)))
+    rmse = float(np.sqrt(np.mean(e * e)))
+    sse = float(np.sum(e * e))
+    sst = float(np.sum((actual - actual.mean()) ** 2))
+    r2 = (1.0 if sse == 0 else 0.0) if sst == 0 else 1.0 - sse / sst
+    return mae, rmse, r2

@@ -1,0 +1,108 @@
+"""Additive feature attributions (SHAP values) of fitted models.
+
+Linear models: phi_j = beta_j * (x_j - mean of x_j over the background).
+
+Tree ensembles: interventional SHAP against a background set. For one
+background row z, a leaf is reached by the hybrid of x and z when, for each
+feature on its path, x or z satisfies that feature's bounds. With A the path
+features only x satisfies and B those only z satisfies, the leaf value v
+adds v (|A|-1)! |B|! / (|A|+|B|)! to every feature of A and subtracts
+v |A|! (|B|-1)! / (|A|+|B|)! from every feature of B (Lundberg et al.,
+2020). Attributions are averaged over the background rows and add up to
+f(x) minus the mean background prediction. Per tree, all leaves are handled
+with batched matrix products over (test rows x background rows).
+"""
+
+from __future__ import annotations
+
+from math import factorial
+
+import numpy as np
+
+from gridcast.operators.trees import Forest
+
+
+def linear_shap(coef: np.ndarray, x: np.ndarray, background: np.ndarray) -> np.ndarray:
+    return (x - background.mean(axis=0)) * np.asarray(coef)[None, :]
+
+
+def leaf_boxes(forest: Forest, n_features: int):
+    """Per tree: leaf values and per-leaf (lo, hi] bounds on every feature."""
+    leaves = {t: [] for t in range(forest.n_trees)}
+    stack = [(int(r), np.full(n_features, -np.inf), np.full(n_features, np.inf)) for r in forest.roots]
+    while stack:
+        node, lo, hi = stack.pop()
+        f = forest.feature[node]
+        if f < 0:
+            leaves[int(forest.tree[node])].append((forest.value[node], lo, hi))
+            continue
+        thr = forest.threshold[node]
+        lhi = hi.copy()
+        lhi[f] = min(hi[f], thr)
+        rlo = lo.copy()
+        rlo[f] = max(lo[f], thr)
+        stack.append((int(forest.left[node]), lo, lhi))
+        stack.append((int(forest.right[node]), rlo, hi))
+    out = []
+    for t in range(forest.n_trees):
+        items = leaves[t]
+        out.append(
+            (
+                np.array([i[0] for i in items]),
+                np.array([i[1] for i in items]),
+                np.array([i[2] for i in items]),
+            )
+        )
+    return out
+
+
+def _weights(max_len: int) -> tuple[np.ndarray, np.ndarray]:
+    """wa[a, b] = (a-1)! b! / (a+b)! and wb[a, b] = a! (b-1)! / (a+b)!."""
+    wa = np.zeros((max_len + 1, max_len + 1))
+    wb = np.zeros((max_len + 1, max_len + 1))
+    for a in range(max_len + 1):
+        for b in range(max_len + 1):
+            if a + b == 0:
+                continue
+            if a >= 1:
+                wa[a, b] = factorial(a - 1) * factorial(b) / factorial(a + b)
+            if b >= 1:
+                wb[a, b] = factorial(a) * factorial(b - 1) / factorial(a + b)
+    return wa, wb
+
+
+def tree_shap(forest: Forest, base: float, x: np.ndarray, background: np.ndarray) -> np.ndarray:
+    """Interventional SHAP values of a sum-of-trees model, shape (rows, features)."""
+    n, f = x.shape
+    nb = background.shape[0]
+    phi = np.zeros((n, f))
+    wa, wb = _weights(f)
+    for v, lo, hi in leaf_boxes(forest, f):
+        if len(v) == 0:
+            continue
+        bounded = np.isfinite(lo) | np.isfinite(hi)  # (L, f): features on the path
+        xs = ((x[None, :, :] > lo[:, None, :]) & (x[None, :, :] <= hi[:, None, :])) | ~bounded[:, None, :]
+        zs = ((background[None, :, :] > lo[:, None, :]) & (background[None, :, :] <= hi[:, None, :])) | ~bounded[
+            :, None, :
+        ]
+        xs_f = xs.astype(float)  # (L, n, f)
+        zs_f = zs.astype(float)  # (L, nb, f)
+        a = np.matmul(xs_f, (1.0 - zs_f).transpose(0, 2, 1))  # (L, n, nb): only x satisfies
+        b = np.matmul(1.0 - xs_f, zs_f.transpose(0, 2, 1))  # only z satisfies
+        blocked = np.matmul(1.0 - xs_f, (1.0 - zs_f).transpose(0, 2, 1)) > 0  # neither satisfies
+        ai = a.astype(np.int64)
+        bi = b.astype(np.int64)
+        reach = ~blocked
+        ca = np.where(reach, wa[ai, bi], 0.0) * v[:, None, None]
+        cb = np.where(reach, wb[ai, bi], 0.0) * v[:, None, None]
+        # phi[i, j] += sum_b ca[l,i,b] * xs[l,i,j] * (1 - zs[l,b,j]) - cb[l,i,b] * (1 - xs[l,i,j]) * zs[l,b,j]
+        phi += (xs_f * np.matmul(ca, 1.0 - zs_f)).sum(axis=0)
+        phi -= ((1.0 - xs_f) * np.matmul(cb, zs_f)).sum(axis=0)
+    return phi / nb
+
+
+def evenly_spaced(n_rows: int, k: int) -> np.ndarray:
+    """Indices of k evenly spaced rows out of n_rows (all rows when fewer)."""
+    if n_rows <= k:
+        return np.arange(n_rows)
+    return np.unique(np.linspace(0, n_rows - 1, k).round().astype(int))

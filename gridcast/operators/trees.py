@@ -1,0 +1,281 @@
+"""Regression trees for the tree candidates, grown with NumPy inside a
+grouped pandas UDF: one group is one series and horizon, at most one row per
+day of the series, so a group's size is bounded by the calendar span.
+
+The grower is histogram based (features binned into at most ``max_bins``
+quantile bins, as hist-based boosting libraries do) and grows a whole batch
+of independent trees level by level: the 100 bootstrap trees of a forest, or
+the same boosting round of every cross-validation fold, share one pass over
+the rows per level. Split gain is the squared-error reduction
+S_L²/(W_L+λ) + S_R²/(W_R+λ) - S²/(W+λ), with λ = 0 for forest and gradient
+boosting trees and λ = 1 for the regularised boosting trees, whose leaves
+are Σ residual / (n + λ).
+
+Trees are stored as flat node arrays (tree, feature, threshold, left, right,
+value, cover, gain); a node with feature -1 is a leaf.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass
+class Forest:
+    """A batch of trees in flat node arrays."""
+
+    tree: np.ndarray  # tree index of each node
+    feature: np.ndarray  # split feature, -1 for leaves
+    threshold: np.ndarray  # go left when x <= threshold
+    left: np.ndarray  # global node index of the left child, -1 for leaves
+    right: np.ndarray
+    value: np.ndarray  # leaf value (also set on inner nodes)
+    cover: np.ndarray  # weight of training rows reaching the node
+    gain: np.ndarray  # split gain, 0 for leaves
+    roots: np.ndarray  # global node index of each tree's root
+
+    @property
+    def n_trees(self) -> int:
+        return len(self.roots)
+
+
+def bin_features(x: np.ndarray, max_bins: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Bin each column: thresholds are midpoints between distinct values, or
+    between quantiles when there are more than ``max_bins`` distinct values.
+    Bin b holds values in (t[b-1], t[b]]."""
+    n, f = x.shape
+    xb = np.zeros((n, f), dtype=np.int32)
+    thresholds = []
+    for j in range(f):
+        col = x[:, j]
+        u = np.unique(col)
+        if len(u) > max_bins:
+            q = np.quantile(col, np.linspace(0.0, 1.0, max_bins + 1)[1:-1])
+            u = np.unique(np.concatenate([q, u[-1:]]))
+            t = u[:-1]
+        else:
+            t = (u[:-1] + u[1:]) / 2.0
+        thresholds.append(t)
+        xb[:, j] = np.searchsorted(t, col, side="left")
+    return xb, thresholds
+
+
+class _Nodes:
+    """Growable node arrays."""
+
+    def __init__(self, capacity: int):
+        self.n = 0
+        self.cap = max(capacity, 16)
+        self.tree = np.zeros(self.cap, dtype=np.int32)
+        self.feature = np.full(self.cap, -1, dtype=np.int32)
+        self.threshold = np.zeros(self.cap)
+        self.left = np.full(self.cap, -1, dtype=np.int32)
+        self.right = np.full(self.cap, -1, dtype=np.int32)
+        self.value = np.zeros(self.cap)
+        self.cover = np.zeros(self.cap)
+        self.gain = np.zeros(self.cap)
+
+    def add(self, trees: np.ndarray, value: np.ndarray, cover: np.ndarray) -> np.ndarray:
+        k = len(trees)
+        while self.n + k > self.cap:
+            self.cap *= 2
+            for name in ("tree", "feature", "threshold", "left", "right", "value", "cover", "gain"):
+                old = getattr(self, name)
+                fill = -1 if name in ("feature", "left", "right") else 0
+                grown = np.full(self.cap, fill, dtype=old.dtype)
+                grown[: len(old)] = old
+                setattr(self, name, grown)
+        idx = np.arange(self.n, self.n + k)
+        self.tree[idx] = trees
+        self.value[idx] = value
+        self.cover[idx] = cover
+        self.n += k
+        return idx
+
+    def forest(self, roots: np.ndarray) -> Forest:
+        n = self.n
+        return Forest(
+            tree=self.tree[:n].copy(),
+            feature=self.feature[:n].copy(),
+            threshold=self.threshold[:n].copy(),
+            left=self.left[:n].copy(),
+            right=self.right[:n].copy(),
+            value=self.value[:n].copy(),
+            cover=self.cover[:n].copy(),
+            gain=self.gain[:n].copy(),
+            roots=roots.astype(np.int32),
+        )
+
+
+def grow(
+    xb: np.ndarray,
+    thresholds: list[np.ndarray],
+    s: np.ndarray,
+    w: np.ndarray,
+    max_depth: int | None,
+    lam: float = 0.0,
+    min_leaf: float = 1.0,
+) -> tuple[Forest, np.ndarray]:
+    """Grow one tree per row of ``s`` / ``w`` (shape (m, n)): ``s`` holds the
+    weighted targets or residuals of each row, ``w`` its weight (0 = row not
+    in that tree's sample). Returns the forest and, for every row (sampled
+    or not), the leaf it reaches in each tree."""
+    m, n = w.shape
+    f = xb.shape[1]
+    n_thr = np.array([len(t) for t in thresholds], dtype=np.int64)
+    n_bins = int(n_thr.max()) + 1 if f else 1
+    thr_pad = np.full((f, n_bins), np.inf)
+    for j, t in enumerate(thresholds):
+        thr_pad[j, : len(t)] = t
+    bin_ok = np.arange(n_bins)[None, None, :] < n_thr[None, :, None]
+
+    nodes = _Nodes(4 * m)
+    w_tot = w.sum(axis=1)
+    s_tot = s.sum(axis=1)
+    roots = nodes.add(np.arange(m), s_tot / (w_tot + lam), w_tot)
+    rows_t, rows_i = np.nonzero(w > 0)
+    row_w = w[rows_t, rows_i]
+    row_s = s[rows_t, rows_i]
+    row_node = roots[rows_t]
+    leaf_of = np.repeat(roots[:, None], n, axis=1)
+    open_nodes = roots[w_tot >= 2 * min_leaf]
+    depth = 0
+    feat_idx = np.arange(f)[None, :]
+    while len(open_nodes) and (max_depth is None or depth < max_depth):
+        slot_of = np.full(nodes.n, -1, dtype=np.int64)
+        slot_of[open_nodes] = np.arange(len(open_nodes))
+        sl = slot_of[row_node]
+        keep = sl >= 0
+        if not keep.any():
+            break
+        a = len(open_nodes)
+        ki = rows_i[keep]
+        base = ((sl[keep][:, None] * f + feat_idx) * n_bins + xb[ki]).ravel()
+        size = a * f * n_bins
+        hw = np.bincount(base, weights=np.repeat(row_w[keep], f), minlength=size).reshape(a, f, n_bins)
+        hs = np.bincount(base, weights=np.repeat(row_s[keep], f), minlength=size).reshape(a, f, n_bins)
+        cw = np.cumsum(hw, axis=2)
+        cs = np.cumsum(hs, axis=2)
+        tw = cw[:, 0, -1]
+        ts = cs[:, 0, -1]
+        rw = tw[:, None, None] - cw
+        rs = ts[:, None, None] - cs
+        parent = ts * ts / (tw + lam)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g = cs * cs / (cw + lam) + rs * rs / (rw + lam) - parent[:, None, None]
+        g = np.where((cw >= min_leaf) & (rw >= min_leaf) & bin_ok, g, -np.inf).reshape(a, -1)
+        best = np.argmax(g, axis=1)
+        best_gain = g[np.arange(a), best]
+        do_split = np.isfinite(best_gain) & (best_gain > 1e-12 * np.maximum(np.abs(parent), 1.0))
+        split_nodes = open_nodes[do_split]
+        if len(split_nodes) == 0:
+            break
+        sel = np.nonzero(do_split)[0]
+        bf = best[sel] // n_bins
+        bb = best[sel] % n_bins
+        lw = cw[sel, bf, bb]
+        ls = cs[sel, bf, bb]
+        trees_of = nodes.tree[split_nodes]
+        lefts = nodes.add(trees_of, ls / (lw + lam), lw)
+        rights = nodes.add(trees_of, (ts[sel] - ls) / (tw[sel] - lw + lam), tw[sel] - lw)
+        nodes.feature[split_nodes] = bf
+        nodes.threshold[split_nodes] = thr_pad[bf, bb]
+        nodes.left[split_nodes] = lefts
+        nodes.right[split_nodes] = rights
+        nodes.gain[split_nodes] = best_gain[sel]
+        split_slot = np.full(nodes.n, -1, dtype=np.int64)
+        split_slot[split_nodes] = np.arange(len(split_nodes))
+        k = split_slot[row_node]
+        mv = k >= 0
+        kk = k[mv]
+        go_left = xb[rows_i[mv], bf[kk]] <= bb[kk]
+        row_node[mv] = np.where(go_left, lefts[kk], rights[kk])
+        k2 = split_slot[leaf_of]
+        tt, ii = np.nonzero(k2 >= 0)
+        kk2 = k2[tt, ii]
+        gl = xb[ii, bf[kk2]] <= bb[kk2]
+        leaf_of[tt, ii] = np.where(gl, lefts[kk2], rights[kk2])
+        children = np.concatenate([lefts, rights])
+        open_nodes = children[nodes.cover[children] >= 2 * min_leaf]
+        depth += 1
+    return nodes.forest(roots), leaf_of
+
+
+def scale_leaves(forest: Forest, factor: float) -> None:
+    forest.value = forest.value * factor
+
+
+def apply(forest: Forest, x: np.ndarray) -> np.ndarray:
+    """Leaf reached by every row in every tree, shape (trees, rows)."""
+    n = x.shape[0]
+    pos = np.repeat(forest.roots[:, None], n, axis=1).astype(np.int64)
+    rows = np.arange(n)[None, :]
+    while True:
+        feat = forest.feature[pos]
+        inner = feat >= 0
+        if not inner.any():
+            return pos
+        fx = x[np.broadcast_to(rows, pos.shape), np.maximum(feat, 0)]
+        go_left = fx <= forest.threshold[pos]
+        nxt = np.where(go_left, forest.left[pos], forest.right[pos])
+        pos = np.where(inner, nxt, pos)
+
+
+def predict_trees(forest: Forest, x: np.ndarray) -> np.ndarray:
+    """Value of every tree for every row, shape (trees, rows)."""
+    return forest.value[apply(forest, x)]
+
+
+def concat(forests: list[Forest]) -> Forest:
+    """One forest holding the trees of several, node indices shifted."""
+    offset = 0
+    parts = []
+    for fo in forests:
+        left = np.where(fo.left >= 0, fo.left + offset, fo.left)
+        right = np.where(fo.right >= 0, fo.right + offset, fo.right)
+        parts.append((fo, offset, left, right, fo.roots + offset))
+        offset += len(fo.feature)
+    tree_offset = 0
+    trees = []
+    for fo, _, _, _, _ in parts:
+        trees.append(fo.tree + tree_offset)
+        tree_offset += fo.n_trees
+    return Forest(
+        tree=np.concatenate(trees),
+        feature=np.concatenate([p[0].feature for p in parts]),
+        threshold=np.concatenate([p[0].threshold for p in parts]),
+        left=np.concatenate([p[2] for p in parts]),
+        right=np.concatenate([p[3] for p in parts]),
+        value=np.concatenate([p[0].value for p in parts]),
+        cover=np.concatenate([p[0].cover for p in parts]),
+        gain=np.concatenate([p[0].gain for p in parts]),
+        roots=np.concatenate([p[4] for p in parts]),
+    )
+
+
+def take_trees(forest: Forest, tree_ids) -> Forest:
+    """The given trees of a forest as a forest of their own, renumbered 0.."""
+    ids = np.asarray(list(tree_ids), dtype=np.int64)
+    keep = np.isin(forest.tree, ids)
+    old = np.nonzero(keep)[0]
+    new_index = np.full(len(forest.tree), -1, dtype=np.int64)
+    new_index[old] = np.arange(len(old))
+    renumber = np.full(int(forest.tree.max()) + 1 if len(forest.tree) else 1, -1, dtype=np.int64)
+    renumber[ids] = np.arange(len(ids))
+
+    def remap(a: np.ndarray) -> np.ndarray:
+        return np.where(a >= 0, new_index[np.maximum(a, 0)], -1).astype(np.int32)
+
+    return Forest(
+        tree=renumber[forest.tree[old]].astype(np.int32),
+        feature=forest.feature[old],
+        threshold=forest.threshold[old],
+        left=remap(forest.left[old]),
+        right=remap(forest.right[old]),
+        value=forest.value[old],
+        cover=forest.cover[old],
+        gain=forest.gain[old],
+        roots=new_index[forest.roots[ids]].astype(np.int32),
+    )
