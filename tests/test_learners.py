@@ -1,0 +1,184 @@
+"""Learners on made-up arrays: closed forms, optimality conditions, tree
+properties and SHAP against exhaustive Shapley enumeration."""
+
+from __future__ import annotations
+
+import itertools
+from math import factorial
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from gridcast.operators import learners, shap, trees
+
+
+def synthetic(n=160, f=4, seed=0):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, f))
+    y = 3 * x[:, 0] + np.sin(2 * x[:, 1]) * 4 + x[:, 2] * x[:, 3] + rng.normal(size=n) * 0.3
+    return x, y
+
+
+def refit_mask(n, n_train):
+    m = np.zeros((1, n), dtype=bool)
+    m[0, :n_train] = True
+    return m
+
+
+def test_fold_masks_twenty_rows():
+    train, valid = learners.fold_masks(20, 25, 5)
+    assert train.sum(axis=1).tolist() == [5, 8, 11, 14, 17]
+    assert valid.sum(axis=1).tolist() == [3] * 5
+    assert all(np.nonzero(v)[0].min() == t.sum() for t, v in zip(train, valid))
+
+
+def test_fold_masks_510_rows():
+    train, valid = learners.fold_masks(408, 510, 5)
+    assert train.sum(axis=1).tolist() == [68, 136, 204, 272, 340]
+    assert valid.sum(axis=1).tolist() == [68] * 5
+
+
+def test_metrics_example():
+    mae, rmse, r2 = learners.metrics(np.array([1.0, 2.0, 3.0]), np.array([11.0, 12.0, 13.0]))
+    assert (mae, rmse) == (10.0, 10.0)
+    assert r2 == pytest.approx(-149.0)
+
+
+def test_metrics_constant_target():
+    assert learners.metrics(np.array([2.0, 2.0]), np.array([2.0, 2.0]))[2] == 1.0
+    assert learners.metrics(np.array([2.0, 2.0]), np.array([2.0, 3.0]))[2] == 0.0
+
+
+def test_one_feature_closed_forms():
+    x = np.array([[1.0], [2.0], [3.0]])
+    y = np.array([2.0, 4.0, 6.0])
+    m = refit_mask(3, 3)
+    assert learners.fit_linear_models(x, y, m, "LinearRegression").coef[0] == pytest.approx(2.0)
+    assert learners.fit_linear_models(x, y, m, "Ridge").coef[0] == pytest.approx(4 / 3)
+    assert learners.fit_linear_models(x, y, m, "Lasso").coef[0] == pytest.approx(1.85)
+
+
+def test_least_squares_matches_numpy():
+    x, y = synthetic()
+    fit = learners.fit_linear_models(x, y, refit_mask(len(y), 120), "LinearRegression")
+    design = np.hstack([np.ones((120, 1)), x[:120]])
+    ref = np.linalg.lstsq(design, y[:120], rcond=None)[0]
+    assert fit.intercept == pytest.approx(ref[0])
+    assert np.allclose(fit.coef, ref[1:])
+
+
+def test_lasso_optimality_conditions():
+    x, y = synthetic(seed=3)
+    x[:, 3] *= 0.01
+    fit = learners.fit_linear_models(x, y, refit_mask(len(y), 120), "Lasso")
+    xc = x[:120] - x[:120].mean(axis=0)
+    yc = y[:120] - y[:120].mean()
+    grad = xc.T @ (yc - xc @ fit.coef) / 120
+    for g, b in zip(grad, fit.coef):
+        if b != 0:
+            assert g == pytest.approx(0.1 * np.sign(b), abs=1e-3)
+        else:
+            assert abs(g) <= 0.1 + 1e-3
+
+
+def test_stump_matches_brute_force_split():
+    x, y = synthetic(n=60, f=4, seed=5)
+    xb, thr = trees.bin_features(x, 256)
+    w = np.ones((1, len(y)))
+    forest, _ = trees.grow(xb, thr, w * y, w, max_depth=1)
+    best = (np.inf, None, None)
+    for j in range(x.shape[1]):
+        for t in np.unique(x[:, j])[:-1]:
+            left = x[:, j] <= t
+            sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
+            if sse < best[0] - 1e-9:
+                best = (sse, j, t)
+    root = forest.roots[0]
+    assert forest.feature[root] == best[1]
+    left = x[:, best[1]] <= forest.threshold[root]
+    assert np.array_equal(left, x[:, best[1]] <= best[2])
+
+
+def test_boosting_training_loss_never_rises():
+    x, y = synthetic(seed=7)
+    xb, thr = trees.bin_features(x, 32)
+    w = np.ones((1, len(y)))
+    pred = np.full(len(y), y.mean())
+    losses = []
+    for _ in range(30):
+        forest, leaf_of = trees.grow(xb, thr, (y - pred)[None, :], w, max_depth=3)
+        pred = pred + 0.1 * forest.value[leaf_of][0]
+        losses.append(((y - pred) ** 2).mean())
+    assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
+
+
+@pytest.mark.parametrize("name", ["RandomForest", "GradientBoosting", "XGBoost"])
+def test_tree_models_reproduce_from_stored_nodes_and_importances_sum_to_one(name):
+    x, y = synthetic()
+    fit = learners.fit_candidate(name, x, y, refit_mask(len(y), 120), seed=1)
+    again = learners.predict(fit.base, fit.forest, None, None, x)
+    assert np.allclose(again, fit.predictions[-1])
+    assert fit.importances.sum() == pytest.approx(1.0)
+
+
+def test_forest_is_deterministic_per_seed():
+    x, y = synthetic()
+    a = learners.fit_random_forest(x, y, refit_mask(len(y), 120), seed=9)
+    b = learners.fit_random_forest(x, y, refit_mask(len(y), 120), seed=9)
+    assert np.array_equal(a.predictions, b.predictions)
+
+
+def brute_force_shap(fit, xi, background):
+    f = len(xi)
+
+    def value(subset):
+        h = background.copy()
+        h[:, list(subset)] = xi[list(subset)]
+        return learners.predict(fit.base, fit.forest, fit.intercept, fit.coef, h).mean()
+
+    phi = np.zeros(f)
+    for j in range(f):
+        others = [k for k in range(f) if k != j]
+        for size in range(f):
+            for subset in itertools.combinations(others, size):
+                weight = factorial(size) * factorial(f - size - 1) / factorial(f)
+                phi[j] += weight * (value(subset + (j,)) - value(subset))
+    return phi
+
+
+@pytest.mark.parametrize("name", ["RandomForest", "GradientBoosting", "XGBoost"])
+def test_tree_shap_matches_enumeration_and_adds_up(name):
+    x, y = synthetic(n=120, f=4, seed=11)
+    fit = learners.fit_candidate(name, x, y, refit_mask(len(y), 90), seed=2)
+    background = x[:90][shap.evenly_spaced(90, 15)]
+    test = x[90:96]
+    phi = shap.tree_shap(fit.forest, fit.base, test, background)
+    f_x = learners.predict(fit.base, fit.forest, None, None, test)
+    f_bg = learners.predict(fit.base, fit.forest, None, None, background).mean()
+    assert np.allclose(phi.sum(axis=1), f_x - f_bg)
+    for i in range(2):
+        assert np.allclose(phi[i], brute_force_shap(fit, test[i], background))
+
+
+def test_linear_shap_adds_up():
+    x, y = synthetic()
+    fit = learners.fit_linear_models(x, y, refit_mask(len(y), 120), "Ridge")
+    phi = shap.linear_shap(fit.coef, x[120:], x[:120])
+    pred = fit.intercept + x[120:] @ fit.coef
+    base = fit.intercept + x[:120].mean(axis=0) @ fit.coef
+    assert np.allclose(phi.sum(axis=1), pred - base)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.floats(-1e3, 1e3, allow_nan=False), min_size=8, max_size=40))
+def test_regression_tree_leaves_are_means(values):
+    y = np.array(values)
+    x = np.arange(len(y), dtype=float)[:, None]
+    xb, thr = trees.bin_features(x, 256)
+    w = np.ones((1, len(y)))
+    forest, leaf_of = trees.grow(xb, thr, w * y, w, max_depth=2)
+    for leaf in np.unique(leaf_of[0]):
+        members = leaf_of[0] == leaf
+        assert forest.value[leaf] == pytest.approx(y[members].mean(), abs=1e-6)
