@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import DEFAULTS, Settings
-from gridcast.functions.columns import calendar_columns
+from gridcast.functions.columns import calendar_columns, clean_value, nan_to_null
 
 SERIES = ["site_id", "channel"]
 
@@ -40,14 +40,20 @@ def series_gaps(clean: DataFrame) -> DataFrame:
     )
 
 
-def channel_inventory(clean: DataFrame, labelled: DataFrame) -> DataFrame:
+def channel_inventory(labelled: DataFrame) -> DataFrame:
     """Span, rows, missing values, gaps and label spellings of every series.
 
-    ``clean`` and ``labelled`` are both partitioned by the series key, so the
-    final join needs no further shuffle."""
+    ``labelled`` is the raw readings with normalised channels, partitioned
+    by series. One aggregate per (site_id, channel, day) picks the latest row
+    and gathers that day's spellings, so the raw rows are shuffled once."""
+    per_day = labelled.groupBy("site_id", "channel", "day").agg(
+        F.max(F.struct("received_at", "raw_channel", nan_to_null("wh").alias("wh"))).alias("w"),
+        F.collect_set("raw_channel").alias("day_labels"),
+    )
+    days = per_day.select("site_id", "channel", "day", clean_value(F.col("w.wh")).alias("wh"), "day_labels")
     prev = F.lag("day", 1).over(Window.partitionBy(*SERIES).orderBy("day"))
     stats = (
-        clean.select(*SERIES, "day", "wh", (F.datediff("day", prev) - 1).alias("gap"))
+        days.select(*SERIES, "day", "wh", "day_labels", (F.datediff("day", prev) - 1).alias("gap"))
         .groupBy(*SERIES)
         .agg(
             F.min("day").alias("first_day"),
@@ -55,13 +61,11 @@ def channel_inventory(clean: DataFrame, labelled: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("int").alias("rows"),
             F.count(F.when(F.col("wh").isNull(), 1)).cast("int").alias("missing"),
             F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("day_labels")))).alias("labels"),
         )
         .withColumn("gap_days", (F.datediff("last_day", "first_day") + 1 - F.col("rows")).cast("int"))
     )
-    labels = labelled.groupBy(*SERIES).agg(F.array_sort(F.collect_set("raw_channel")).alias("labels"))
-    return stats.join(labels, SERIES, "inner").select(
-        *SERIES, "first_day", "last_day", "rows", "missing", "gap_days", "longest_gap", "labels"
-    )
+    return stats.select(*SERIES, "first_day", "last_day", "rows", "missing", "gap_days", "longest_gap", "labels")
 
 
 def calendar_features(raw: DataFrame) -> DataFrame:

@@ -81,8 +81,7 @@ def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, rows, missing values, gaps and label spellings of every series."""
-    rows = cleaning.clustered_readings(tables.read_readings(spark, data_dir))
-    return quality.channel_inventory(cleaning.latest_per_key(rows), rows)
+    return quality.channel_inventory(cleaning.clustered_readings(tables.read_readings(spark, data_dir)))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

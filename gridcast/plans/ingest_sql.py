@@ -162,3 +162,19 @@ FROM tails t JOIN (
          coalesce(stddev_samp(wh) FILTER (WHERE r <= 7), 0) AS std_7
   FROM numbered GROUP BY site_id, channel
 ) st USING (site_id, channel)"""
+
+WIDE_DAILY_EXPORT_SQL = f"""WITH {CLEAN_READINGS_CTE}, {CLEAN_WEATHER_CTE},
+per_day AS (
+  SELECT site_id, day, map_from_entries(list({{'k': channel, 'v': wh}})) AS wh_by_channel FROM clean GROUP BY ALL
+)
+SELECT coalesce(p.site_id, w.site_id) AS site_id, coalesce(p.day, w.day) AS day, w.tavg, p.wh_by_channel
+FROM per_day p FULL OUTER JOIN weather w ON w.site_id = p.site_id AND w.day = p.day"""
+
+# Present clean values per channel with their 1-based ascending rank; an
+# approximate percentile is right when its value's rank range comes within
+# 0.01 n of ceil(q n).
+USAGE_RANKS_SQL = f"""WITH {CLEAN_READINGS_CTE}
+SELECT channel, wh, count(*) OVER (PARTITION BY channel) AS n,
+       rank() OVER (PARTITION BY channel ORDER BY wh) AS first_rank,
+       count(*) OVER (PARTITION BY channel ORDER BY wh RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_rank
+FROM clean WHERE wh IS NOT NULL"""

@@ -44,6 +44,7 @@ CASES = {
         ["site_id", "channel", "day", "horizon"],
     ),
     "latest_state": (ingest.latest_state, ingest_sql.LATEST_STATE_SQL, ["site_id", "channel"]),
+    "wide_daily_export": (ingest.wide_daily_export, ingest_sql.WIDE_DAILY_EXPORT_SQL, ["site_id", "day"]),
     "feature_snapshot": (features.feature_snapshot, features_sql.FEATURE_SNAPSHOT_SQL, ["site_id", "channel", "day"]),
     "autocorrelation": (features.autocorrelation, features_sql.AUTOCORRELATION_SQL, ["site_id", "channel"]),
     "significant_lags": (features.significant_lags, features_sql.SIGNIFICANT_LAGS_SQL, ["site_id", "channel"]),
@@ -146,3 +147,22 @@ def test_job_matches_reference_sql(name, spark, small_dir, duck_small):
     result = job(spark, small_dir)
     ref = duck_small.execute(sql).fetchdf()
     assert_same_rows(result, ref, key)
+
+
+def test_approx_percentiles_within_rank_error(spark, small_dir, duck_small):
+    import math
+
+    got = {r.channel: r for r in ingest.approx_usage_percentiles(spark, small_dir).collect()}
+    ranks = duck_small.execute(ingest_sql.USAGE_RANKS_SQL).fetchdf()
+    assert set(got) == set(ranks["channel"])
+    for channel, grp in ranks.groupby("channel"):
+        row = got[channel]
+        n = int(grp["n"].iloc[0])
+        assert row.n == n
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            hit = grp[grp["wh"] == value]
+            assert len(hit), (channel, q, value)
+            target = math.ceil(q * n)
+            lo, hi = hit["first_rank"].min(), hit["last_rank"].max()
+            distance = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
+            assert distance <= 0.01 * n, (channel, q, distance)
