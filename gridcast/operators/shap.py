@@ -71,33 +71,44 @@ def _weights(max_len: int) -> tuple[np.ndarray, np.ndarray]:
     return wa, wb
 
 
-def tree_shap(forest: Forest, base: float, x: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """Interventional SHAP values of a sum-of-trees model, shape (rows, features)."""
+def tree_shap(
+    forest: Forest, base: float, x: np.ndarray, background: np.ndarray, chunk_cells: int = 4_000_000
+) -> np.ndarray:
+    """Interventional SHAP values of a sum-of-trees model, shape (rows, features).
+
+    Leaves of all trees are processed together in chunks of about
+    ``chunk_cells`` (leaf, row, background row) cells, bounding memory."""
     n, f = x.shape
     nb = background.shape[0]
     phi = np.zeros((n, f))
+    if n == 0 or nb == 0:
+        return phi
     wa, wb = _weights(f)
-    for v, lo, hi in leaf_boxes(forest, f):
-        if len(v) == 0:
-            continue
-        bounded = np.isfinite(lo) | np.isfinite(hi)  # (L, f): features on the path
-        xs = ((x[None, :, :] > lo[:, None, :]) & (x[None, :, :] <= hi[:, None, :])) | ~bounded[:, None, :]
-        zs = ((background[None, :, :] > lo[:, None, :]) & (background[None, :, :] <= hi[:, None, :])) | ~bounded[
-            :, None, :
-        ]
-        xs_f = xs.astype(float)  # (L, n, f)
-        zs_f = zs.astype(float)  # (L, nb, f)
-        a = np.matmul(xs_f, (1.0 - zs_f).transpose(0, 2, 1))  # (L, n, nb): only x satisfies
-        b = np.matmul(1.0 - xs_f, zs_f.transpose(0, 2, 1))  # only z satisfies
-        blocked = np.matmul(1.0 - xs_f, (1.0 - zs_f).transpose(0, 2, 1)) > 0  # neither satisfies
+    boxes = [b for b in leaf_boxes(forest, f) if len(b[0])]
+    if not boxes:
+        return phi
+    v_all = np.concatenate([b[0] for b in boxes])
+    lo_all = np.concatenate([b[1] for b in boxes])
+    hi_all = np.concatenate([b[2] for b in boxes])
+    step = max(1, chunk_cells // (n * nb))
+    for start in range(0, len(v_all), step):
+        v = v_all[start : start + step]
+        lo = lo_all[start : start + step]
+        hi = hi_all[start : start + step]
+        on_path = (np.isfinite(lo) | np.isfinite(hi))[:, None, :]
+        xs = (((x[None] > lo[:, None]) & (x[None] <= hi[:, None])) | ~on_path).astype(np.float64)
+        zs = (((background[None] > lo[:, None]) & (background[None] <= hi[:, None])) | ~on_path).astype(np.float64)
+        zt = zs.transpose(0, 2, 1)
+        a = np.matmul(xs, 1.0 - zt)  # (L, n, nb): path features only x satisfies
+        b = np.matmul(1.0 - xs, zt)  # only the background row satisfies
+        c = np.matmul(1.0 - xs, 1.0 - zt)  # neither: the hybrid path is blocked
         ai = a.astype(np.int64)
         bi = b.astype(np.int64)
-        reach = ~blocked
-        ca = np.where(reach, wa[ai, bi], 0.0) * v[:, None, None]
-        cb = np.where(reach, wb[ai, bi], 0.0) * v[:, None, None]
-        # phi[i, j] += sum_b ca[l,i,b] * xs[l,i,j] * (1 - zs[l,b,j]) - cb[l,i,b] * (1 - xs[l,i,j]) * zs[l,b,j]
-        phi += (xs_f * np.matmul(ca, 1.0 - zs_f)).sum(axis=0)
-        phi -= ((1.0 - xs_f) * np.matmul(cb, zs_f)).sum(axis=0)
+        reach = (c == 0) * v[:, None, None]
+        ca = wa[ai, bi] * reach
+        cb = wb[ai, bi] * reach
+        phi += (xs * np.matmul(ca, 1.0 - zs)).sum(axis=0)
+        phi -= ((1.0 - xs) * np.matmul(cb, zs)).sum(axis=0)
     return phi / nb
 
 
