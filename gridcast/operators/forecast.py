@@ -28,6 +28,7 @@ LAST_DAY_CALENDAR = ["is_weekend", "day_of_month", "quarter"]
 
 
 def lag_index(name: Column) -> Column:
+    """k of an input named lag_k, null for other names."""
     return F.when(name.rlike(LAG_PATTERN), F.regexp_extract(name, LAG_PATTERN, 1).cast("int"))
 
 
@@ -41,13 +42,14 @@ def input_value(name: Column) -> Column:
         .when(name.isin("tavg", "tavg_rolling_7", "tavg_rolling_30"), F.col("t_month"))
         .when(name == "rolling_7_mean", F.col("mean_7"))
         .when(name == "rolling_7_std", F.col("std_7"))
-        .when(k.isNotNull(), F.try_element_at(F.col("tail"), k))
+        .when(k.isNotNull(), F.when(k >= 1, F.try_element_at(F.col("tail"), k)))
         .otherwise(F.lit(0.0))
     )
 
 
-def site_last_days(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("site_id").agg(F.max("day").alias("site_last"))
+def site_last_days(state: DataFrame) -> DataFrame:
+    """Each site's last clean day, from the per-series state (one row per series)."""
+    return state.groupBy("site_id").agg(F.max("last_day").alias("site_last"))
 
 
 def next_days(last_days: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
@@ -94,16 +96,16 @@ def scored(rows: DataFrame) -> DataFrame:
     )
 
 
-def serving_features(clean: DataFrame, weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    targets = next_days(site_last_days(clean), s)
+def serving_features(weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    targets = next_days(site_last_days(state), s)
     rows = serving_rows(targets, models, state, monthly_means(weather), series_required=True)
     return rows.select(
         "site_id", "channel", "horizon", "day", F.map_from_arrays("feature_names", "input_values").alias("inputs")
     )
 
 
-def score_models(clean: DataFrame, weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    targets = next_days(site_last_days(clean), s)
+def score_models(weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    targets = next_days(site_last_days(state), s)
     rows = scored(serving_rows(targets, models, state, monthly_means(weather), series_required=True))
     return rows.select("site_id", "channel", "horizon", "day", "forecast", "status")
 

@@ -92,18 +92,22 @@ def rolling_temperature(weather: DataFrame, s: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def latest_state(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    """Per series: its last day, the last 30 values (k = 1 is the last row),
-    means of the last 7 and 14 rows and the sample deviation of the last 7
-    (0 with fewer than two values).
+def series_state(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Per series: its first and last day, the last 30 values (k = 1 is the
+    last row), means of the last 7 and 14 rows and the sample deviation of
+    the last 7 (0 with fewer than two values).
 
     Rows are numbered from the end with a window; the tail is then a plain
     grouped aggregate over rows with number <= 30, so only a bounded tail
     of each series takes part in the aggregation."""
     depth = max(s.max_lags, s.long_mean_window, s.mean_window)
     rn = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("day").desc()))
-    tail_rows = readings.select(*SERIES, "day", "wh", rn.alias("rn")).where(F.col("rn") <= depth)
+    first = F.min("day").over(Window.partitionBy(*SERIES))
+    tail_rows = readings.select(*SERIES, "day", "wh", rn.alias("rn"), first.alias("first_day")).where(
+        F.col("rn") <= depth
+    )
     agg = tail_rows.groupBy(*SERIES).agg(
+        F.min("first_day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.map_from_entries(F.collect_list(F.struct("rn", "wh"))).alias("tail_map"),
         F.avg(F.when(F.col("rn") <= s.mean_window, F.col("wh"))).alias("mean_7"),
@@ -111,4 +115,9 @@ def latest_state(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
         F.coalesce(F.stddev_samp(F.when(F.col("rn") <= s.mean_window, F.col("wh"))), F.lit(0.0)).alias("std_7"),
     )
     tail = F.transform(F.sequence(F.lit(1), F.lit(s.max_lags)), lambda k: F.try_element_at(F.col("tail_map"), k))
-    return agg.select(*SERIES, "last_day", tail.alias("tail"), "mean_7", "mean_14", "std_7")
+    return agg.select(*SERIES, "first_day", "last_day", tail.alias("tail"), "mean_7", "mean_14", "std_7")
+
+
+def latest_state(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Per series: last day, tail values and recent statistics."""
+    return series_state(readings, s).select(*SERIES, "last_day", "tail", "mean_7", "mean_14", "std_7")

@@ -1,5 +1,11 @@
 """Forecasting jobs: serving inputs, filled inputs and forecasts for the
-days after each site's last reading or for requested days."""
+days after each site's last reading or for requested days.
+
+The per-series state (last values and recent statistics, one row per
+series) is computed once and checkpointed to the shared folder; site spans
+for request validation are derived from it, so the readings are shuffled
+only once per job.
+"""
 
 from __future__ import annotations
 
@@ -9,47 +15,51 @@ from pyspark.sql import functions as F
 from gridcast.operators import forecast, requests, windows
 from gridcast.plans.ingest import clean_readings, clean_weather
 from gridcast.plans.registry import current_models
-from gridcast.plans.requests import validated_requests
+from gridcast.session import shared_dir
+from gridcast.sources import tables
+
+
+def series_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return windows.series_state(clean_readings(spark, data_dir)).checkpoint(eager=True)
+
+
+def validated_from_state(spark: SparkSession, data_dir: str, state: DataFrame) -> DataFrame:
+    spans = state.groupBy("site_id").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    return requests.validate_requests(tables.read_requests(spark, data_dir), spans)
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of every series for each of the next seven days."""
-    clean = clean_readings(spark, data_dir)
-    return forecast.serving_features(
-        clean, clean_weather(spark, data_dir), current_models(spark, data_dir), windows.latest_state(clean)
-    )
+    state = series_state(spark, data_dir)
+    return forecast.serving_features(clean_weather(spark, data_dir), current_models(spark, data_dir), state)
 
 
 def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values of model inputs the serving rules do not define."""
-    clean = clean_readings(spark, data_dir)
-    return forecast.fill_missing_features(current_models(spark, data_dir), windows.latest_state(clean))
+    state = windows.series_state(clean_readings(spark, data_dir))
+    return forecast.fill_missing_features(current_models(spark, data_dir), state)
 
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear-model forecasts 1..7 days past each site's last reading."""
-    clean = clean_readings(spark, data_dir)
-    return forecast.score_models(
-        clean, clean_weather(spark, data_dir), current_models(spark, data_dir), windows.latest_state(clean)
-    )
+    state = series_state(spark, data_dir)
+    return forecast.score_models(clean_weather(spark, data_dir), current_models(spark, data_dir), state)
 
 
 def forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid forecast request, each target day's forecast per channel."""
-    clean = clean_readings(spark, data_dir)
-    days = requests.request_days(requests.valid_requests(validated_requests(spark, data_dir), requests.FORECAST_TOOL))
-    return forecast.forecast_range(
-        days, clean_weather(spark, data_dir), current_models(spark, data_dir), windows.latest_state(clean)
-    )
+    state = series_state(spark, data_dir)
+    valid = requests.valid_requests(validated_from_state(spark, data_dir, state), requests.FORECAST_TOOL)
+    days = requests.request_days(valid)
+    return forecast.forecast_range(days, clean_weather(spark, data_dir), current_models(spark, data_dir), state)
 
 
 def forecast_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested single-day forecast answers."""
-    clean = clean_readings(spark, data_dir)
-    valid = requests.valid_requests(validated_requests(spark, data_dir), requests.FORECAST_TOOL)
+    state = series_state(spark, data_dir)
+    valid = requests.valid_requests(validated_from_state(spark, data_dir, state), requests.FORECAST_TOOL)
     single = valid.where(F.col("init_date") == F.col("end_date")).select(
         "request_id", "site_id", "last_day", F.col("init_date").alias("day")
     )
-    return forecast.forecast_date(
-        single, clean_weather(spark, data_dir), current_models(spark, data_dir), windows.latest_state(clean)
-    )
+    return forecast.forecast_date(single, clean_weather(spark, data_dir), current_models(spark, data_dir), state)

@@ -169,7 +169,7 @@ def test_serving_lag_is_last_row(spark):
         "site_id long, channel string, horizon int, feature_names array<string>, intercept double, coef array<double>",
     )
     weather = spark.createDataFrame([(1, D0, 3.0)], schemas.SITE_WEATHER)
-    rows = forecast.serving_features(clean, weather, models, windows.latest_state(clean)).collect()
+    rows = forecast.serving_features(weather, models, windows.series_state(clean)).collect()
     assert rows[0].inputs == {"lag_1": 9.0, "rolling_7_mean": 8.0, "unknown": 0.0}
-    scored = forecast.score_models(clean, weather, models, windows.latest_state(clean)).collect()[0]
+    scored = forecast.score_models(weather, models, windows.series_state(clean)).collect()[0]
     assert scored.forecast == 9.0 and scored.status == "ok"
