@@ -182,3 +182,17 @@ def test_regression_tree_leaves_are_means(values):
     for leaf in np.unique(leaf_of[0]):
         members = leaf_of[0] == leaf
         assert forest.value[leaf] == pytest.approx(y[members].mean(), abs=1e-6)
+
+
+def test_forest_prediction_from_stored_struct_matches_model():
+    import pandas as pd
+
+    from gridcast.operators.forecast import forest_prediction
+    from gridcast.operators.training import _forest_struct
+
+    x, y = synthetic()
+    fit = learners.fit_candidate("XGBoost", x, y, refit_mask(len(y), 120), seed=3)
+    stored = _forest_struct(fit.forest)
+    frame = pd.DataFrame([stored] * 5)
+    got = forest_prediction(pd.Series([fit.base] * 5), frame, pd.Series([row for row in x[:5]]))
+    assert np.allclose(got.to_numpy(), learners.predict(fit.base, fit.forest, None, None, x[:5]))
