@@ -109,6 +109,103 @@ class _Nodes:
         )
 
 
+# Nodes with at most this many sampled rows search their splits over their own
+# sorted rows instead of a full histogram (deep levels of fully grown trees).
+SMALL_NODE_ROWS = 8
+# ... when a level has at least this many of them; otherwise histograms only.
+SMALL_NODE_BATCH = 256
+
+
+def _dense_splits(mask, sl, ki, kw, ks, xb, f, n_bins, bin_ok, tw, ts, parent, lam, min_leaf,
+                  best_gain, best_f, best_b, left_w, left_s) -> None:
+    """Best split of each masked slot from histograms over (feature, bin);
+    ties go to the lower feature, then the lower bin."""
+    slots = np.nonzero(mask)[0]
+    if len(slots) == 0:
+        return
+    local = np.full(len(mask), -1, dtype=np.int64)
+    local[slots] = np.arange(len(slots))
+    rows = local[sl] >= 0
+    d = len(slots)
+    base = ((local[sl[rows]][:, None] * f + np.arange(f)[None, :]) * n_bins + xb[ki[rows]]).ravel()
+    size = d * f * n_bins
+    hw = np.bincount(base, weights=np.repeat(kw[rows], f), minlength=size).reshape(d, f, n_bins)
+    hs = np.bincount(base, weights=np.repeat(ks[rows], f), minlength=size).reshape(d, f, n_bins)
+    cw = np.cumsum(hw, axis=2)
+    cs = np.cumsum(hs, axis=2)
+    rw = tw[slots][:, None, None] - cw
+    rs = ts[slots][:, None, None] - cs
+    with np.errstate(divide="ignore", invalid="ignore"):
+        g = cs * cs / (cw + lam) + rs * rs / (rw + lam) - parent[slots][:, None, None]
+    g = np.where((cw >= min_leaf) & (rw >= min_leaf) & bin_ok, g, -np.inf).reshape(d, -1)
+    best = np.argmax(g, axis=1)
+    bf = best // n_bins
+    bb = best % n_bins
+    best_gain[slots] = g[np.arange(d), best]
+    best_f[slots] = bf
+    best_b[slots] = bb
+    left_w[slots] = cw[np.arange(d), bf, bb]
+    left_s[slots] = cs[np.arange(d), bf, bb]
+
+
+def _small_splits(mask, sl, ki, kw, ks, xb, f, tw, ts, parent, lam, min_leaf,
+                  best_gain, best_f, best_b, left_w, left_s) -> None:
+    """Best split of each masked slot by sorting its few rows per feature.
+    A split after sorted position p sends bins <= bin[p] left, the partition
+    the histogram search finds at that bin; ties go to the lower feature,
+    then the lower bin (sums are taken in row order, so gains equal up to
+    rounding may resolve differently than in the histogram search)."""
+    slots = np.nonzero(mask)[0]
+    if len(slots) == 0:
+        return
+    local = np.full(len(mask), -1, dtype=np.int64)
+    local[slots] = np.arange(len(slots))
+    rows = np.nonzero(local[sl] >= 0)[0]
+    li = local[sl[rows]]
+    order = np.argsort(li, kind="stable")
+    rows, li = rows[order], li[order]
+    starts = np.searchsorted(li, np.arange(len(slots)))
+    pos = np.arange(len(rows)) - starts[li]
+    width = int(pos.max()) + 1
+    m = len(slots)
+    present = np.zeros((m, width), dtype=bool)
+    present[li, pos] = True
+    wmat = np.zeros((m, width))
+    smat = np.zeros((m, width))
+    wmat[li, pos] = kw[rows]
+    smat[li, pos] = ks[rows]
+    big = np.iinfo(np.int64).max
+    t_w = tw[slots][:, None]
+    t_s = ts[slots][:, None]
+    par = parent[slots][:, None]
+    gain_best = np.full(m, -np.inf)
+    for j in range(f):
+        bmat = np.full((m, width), big, dtype=np.int64)
+        bmat[li, pos] = xb[ki[rows], j]
+        o = np.argsort(bmat, axis=1, kind="stable")
+        b_sorted = np.take_along_axis(bmat, o, axis=1)
+        cw = np.cumsum(np.take_along_axis(wmat, o, axis=1), axis=1)
+        cs = np.cumsum(np.take_along_axis(smat, o, axis=1), axis=1)
+        rw = t_w - cw
+        rs = t_s - cs
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g = cs * cs / (cw + lam) + rs * rs / (rw + lam) - par
+        boundary = np.zeros((m, width), dtype=bool)
+        boundary[:, :-1] = b_sorted[:, :-1] < b_sorted[:, 1:]
+        g = np.where(boundary & (cw >= min_leaf) & (rw >= min_leaf) & (b_sorted != big), g, -np.inf)
+        p = np.argmax(g, axis=1)
+        gj = g[np.arange(m), p]
+        better = gj > gain_best
+        if better.any():
+            idx = slots[better]
+            gain_best[better] = gj[better]
+            best_f[idx] = j
+            best_b[idx] = b_sorted[better, p[better]]
+            left_w[idx] = cw[better, p[better]]
+            left_s[idx] = cs[better, p[better]]
+    best_gain[slots] = gain_best
+
+
 def grow(
     xb: np.ndarray,
     thresholds: list[np.ndarray],
@@ -146,37 +243,40 @@ def grow(
     while len(open_nodes) and (max_depth is None or depth < max_depth):
         slot_of = np.full(nodes.n, -1, dtype=np.int64)
         slot_of[open_nodes] = np.arange(len(open_nodes))
-        sl = slot_of[row_node]
-        keep = sl >= 0
+        sl_all = slot_of[row_node]
+        keep = sl_all >= 0
         if not keep.any():
             break
         a = len(open_nodes)
+        sl = sl_all[keep]
         ki = rows_i[keep]
-        base = ((sl[keep][:, None] * f + feat_idx) * n_bins + xb[ki]).ravel()
-        size = a * f * n_bins
-        hw = np.bincount(base, weights=np.repeat(row_w[keep], f), minlength=size).reshape(a, f, n_bins)
-        hs = np.bincount(base, weights=np.repeat(row_s[keep], f), minlength=size).reshape(a, f, n_bins)
-        cw = np.cumsum(hw, axis=2)
-        cs = np.cumsum(hs, axis=2)
-        tw = cw[:, 0, -1]
-        ts = cs[:, 0, -1]
-        rw = tw[:, None, None] - cw
-        rs = ts[:, None, None] - cs
+        kw = row_w[keep]
+        ks = row_s[keep]
+        tw = np.bincount(sl, weights=kw, minlength=a)
+        ts = np.bincount(sl, weights=ks, minlength=a)
         parent = ts * ts / (tw + lam)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            g = cs * cs / (cw + lam) + rs * rs / (rw + lam) - parent[:, None, None]
-        g = np.where((cw >= min_leaf) & (rw >= min_leaf) & bin_ok, g, -np.inf).reshape(a, -1)
-        best = np.argmax(g, axis=1)
-        best_gain = g[np.arange(a), best]
+        best_gain = np.full(a, -np.inf)
+        best_f = np.zeros(a, dtype=np.int64)
+        best_b = np.zeros(a, dtype=np.int64)
+        left_w = np.zeros(a)
+        left_s = np.zeros(a)
+        counts = np.bincount(sl, minlength=a)
+        small = counts <= SMALL_NODE_ROWS
+        if small.sum() < SMALL_NODE_BATCH:
+            small[:] = False
+        _dense_splits(~small, sl, ki, kw, ks, xb, f, n_bins, bin_ok, tw, ts, parent, lam, min_leaf,
+                      best_gain, best_f, best_b, left_w, left_s)
+        _small_splits(small, sl, ki, kw, ks, xb, f, tw, ts, parent, lam, min_leaf,
+                      best_gain, best_f, best_b, left_w, left_s)
         do_split = np.isfinite(best_gain) & (best_gain > 1e-12 * np.maximum(np.abs(parent), 1.0))
         split_nodes = open_nodes[do_split]
         if len(split_nodes) == 0:
             break
         sel = np.nonzero(do_split)[0]
-        bf = best[sel] // n_bins
-        bb = best[sel] % n_bins
-        lw = cw[sel, bf, bb]
-        ls = cs[sel, bf, bb]
+        bf = best_f[sel]
+        bb = best_b[sel]
+        lw = left_w[sel]
+        ls = left_s[sel]
         trees_of = nodes.tree[split_nodes]
         lefts = nodes.add(trees_of, ls / (lw + lam), lw)
         rights = nodes.add(trees_of, (ts[sel] - ls) / (tw[sel] - lw + lam), tw[sel] - lw)
