@@ -43,11 +43,13 @@ def apply_session_options(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
-    A cluster names it; where it is unset (a local test session) a fresh
-    temporary folder is created and recorded in the session.
-    """
+    A cluster must name it. Only a local session (tests, single-machine
+    runs) without one gets a fresh temporary folder, recorded in the
+    session."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         current = tempfile.mkdtemp(prefix="gridcast-shared-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
