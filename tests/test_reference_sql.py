@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from conftest import dataset, duck_views
 from gridcast.plans import (
     features,
     features_sql,
@@ -141,11 +142,17 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def duck_by_dataset():
+    return {name: duck_views(dataset(name)) for name in ("sf0.01", "odd")}
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(name, spark, small_dir, duck_small):
+def test_job_matches_reference_sql(name, data, spark, duck_by_dataset):
     job, sql, key = CASES[name]
-    result = job(spark, small_dir)
-    ref = duck_small.execute(sql).fetchdf()
+    result = job(spark, dataset(data))
+    ref = duck_by_dataset[data].execute(sql).fetchdf()
     assert_same_rows(result, ref, key)
 
 
