@@ -71,19 +71,41 @@ def _weights(max_len: int) -> tuple[np.ndarray, np.ndarray]:
     return wa, wb
 
 
+def _fail_masks(lo: np.ndarray, hi: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Bitmask per (leaf, row) of the leaf's path features the row fails."""
+    on_path = np.isfinite(lo) | np.isfinite(hi)  # (L, f)
+    fails = ~((rows[None] > lo[:, None]) & (rows[None] <= hi[:, None])) & on_path[:, None, :]
+    bits = (1 << np.arange(rows.shape[1], dtype=np.int32))[None, None, :]
+    return (fails * bits).sum(axis=2, dtype=np.int32)  # (L, rows)
+
+
+def _popcount(m: np.ndarray, f: int) -> np.ndarray:
+    return sum((m >> j) & 1 for j in range(f))
+
+
+def _bits(m: np.ndarray, f: int) -> np.ndarray:
+    return ((m[..., None] >> np.arange(f)) & 1).astype(np.float64)
+
+
 def tree_shap(
     forest: Forest, base: float, x: np.ndarray, background: np.ndarray, chunk_cells: int = 4_000_000
 ) -> np.ndarray:
     """Interventional SHAP values of a sum-of-trees model, shape (rows, features).
 
-    Leaves of all trees are processed together in chunks of about
-    ``chunk_cells`` (leaf, row, background row) cells, bounding memory."""
+    With Fx and Fz the path features x and z fail, the hybrid path is open
+    when Fx and Fz are disjoint; then the features only x satisfies are Fz
+    and those only z satisfies are Fx, so a leaf adds v wa(|Fz|, |Fx|) to
+    each feature of Fz and subtracts v wb(|Fz|, |Fx|) from each of Fx.
+    Leaves of all trees are processed in chunks of about ``chunk_cells``
+    (leaf, row, background row) cells."""
     n, f = x.shape
     nb = background.shape[0]
     phi = np.zeros((n, f))
     if n == 0 or nb == 0:
         return phi
     wa, wb = _weights(f)
+    wa_flat = wa.ravel()
+    wb_flat = wb.ravel()
     boxes = [b for b in leaf_boxes(forest, f) if len(b[0])]
     if not boxes:
         return phi
@@ -95,20 +117,17 @@ def tree_shap(
         v = v_all[start : start + step]
         lo = lo_all[start : start + step]
         hi = hi_all[start : start + step]
-        on_path = (np.isfinite(lo) | np.isfinite(hi))[:, None, :]
-        xs = (((x[None] > lo[:, None]) & (x[None] <= hi[:, None])) | ~on_path).astype(np.float64)
-        zs = (((background[None] > lo[:, None]) & (background[None] <= hi[:, None])) | ~on_path).astype(np.float64)
-        zt = zs.transpose(0, 2, 1)
-        a = np.matmul(xs, 1.0 - zt)  # (L, n, nb): path features only x satisfies
-        b = np.matmul(1.0 - xs, zt)  # only the background row satisfies
-        c = np.matmul(1.0 - xs, 1.0 - zt)  # neither: the hybrid path is blocked
-        ai = a.astype(np.int64)
-        bi = b.astype(np.int64)
-        reach = (c == 0) * v[:, None, None]
-        ca = wa[ai, bi] * reach
-        cb = wb[ai, bi] * reach
-        phi += (xs * np.matmul(ca, 1.0 - zs)).sum(axis=0)
-        phi -= ((1.0 - xs) * np.matmul(cb, zs)).sum(axis=0)
+        fx = _fail_masks(lo, hi, x)  # (L, n)
+        fz = _fail_masks(lo, hi, background)  # (L, nb)
+        px = _popcount(fx, f)
+        pz = _popcount(fz, f)
+        open_path = (fx[:, :, None] & fz[:, None, :]) == 0  # (L, n, nb)
+        idx = (pz[:, None, :] * (f + 1) + px[:, :, None]).astype(np.int32)
+        scale = open_path * v[:, None, None]
+        ca = wa_flat[idx] * scale
+        cb = wb_flat[idx] * scale
+        phi += np.matmul(ca, _bits(fz, f)).sum(axis=0)  # features of Fz gain
+        phi -= (_bits(fx, f) * cb.sum(axis=2)[:, :, None]).sum(axis=0)  # features of Fx lose
     return phi / nb
 
 
