@@ -196,3 +196,19 @@ def test_forest_prediction_from_stored_struct_matches_model():
     frame = pd.DataFrame([stored] * 5)
     got = forest_prediction(pd.Series([fit.base] * 5), frame, pd.Series([row for row in x[:5]]))
     assert np.allclose(got.to_numpy(), learners.predict(fit.base, fit.forest, None, None, x[:5]))
+
+
+def test_linear_candidates_agree_with_mllib(spark):
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import LinearRegression
+
+    x, y = synthetic(n=80, seed=13)
+    rows = spark.createDataFrame([(Vectors.dense(r.tolist()), float(t)) for r, t in zip(x, y)], ["features", "label"])
+    mask = refit_mask(len(y), len(y))
+    ols = LinearRegression(standardization=False, regParam=0.0, solver="normal").fit(rows)
+    ours = learners.fit_linear_models(x, y, mask, "LinearRegression")
+    assert np.allclose(ols.coefficients.toArray(), ours.coef, atol=1e-6)
+    assert ols.intercept == pytest.approx(ours.intercept, abs=1e-6)
+    lasso = LinearRegression(standardization=False, regParam=0.1, elasticNetParam=1.0, tol=1e-10, maxIter=1000).fit(rows)
+    ours = learners.fit_linear_models(x, y, mask, "Lasso")
+    assert np.allclose(lasso.coefficients.toArray(), ours.coef, atol=1e-3)

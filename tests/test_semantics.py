@@ -173,3 +173,24 @@ def test_serving_lag_is_last_row(spark):
     assert rows[0].inputs == {"lag_1": 9.0, "rolling_7_mean": 8.0, "unknown": 0.0}
     scored = forecast.score_models(weather, models, windows.series_state(clean)).collect()[0]
     assert scored.forecast == 9.0 and scored.status == "ok"
+
+
+def test_unpivot_wide_day_rows(spark):
+    from gridcast.sources.wide import unpivot_channels
+
+    # made-up wide rows: channel names with spaces, dots and an odd label
+    wide = spark.createDataFrame(
+        [("2023-01-01", "5.5", "100", "3", None), ("2023-01-02", None, "90", "-1", "7")],
+        "Date string, tavg string, Aggregate string, `Fridge.v2` string, `Washing Machine_lag_1` string",
+    )
+    long, weather = unpivot_channels(wide, site_id=3)
+    got = {(r.channel, r.day.isoformat()): r.wh for r in long.collect()}
+    assert got == {
+        ("aggregate", "2023-01-01"): 100.0,
+        ("aggregate", "2023-01-02"): 90.0,
+        ("fridge.v2", "2023-01-01"): 3.0,
+        ("fridge.v2", "2023-01-02"): None,
+        ("washing machine_lag_1", "2023-01-01"): None,
+        ("washing machine_lag_1", "2023-01-02"): 7.0,
+    }
+    assert {r.day.isoformat(): r.tavg for r in weather.collect()} == {"2023-01-01": 5.5, "2023-01-02": None}
