@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gridcast.config import DEFAULTS, Settings
 from gridcast.functions.columns import day_of_week
 from gridcast.operators import trees
+from gridcast.operators.windows import rolling_temperature
 
 SERVED_NAMES = ["day_of_week", "month", "tavg", "tavg_rolling_7", "tavg_rolling_30", "rolling_7_mean", "rolling_7_std"]
 LAG_PATTERN = r"^lag_([0-9]+)$"
@@ -36,16 +37,18 @@ def lag_index(name: Column) -> Column:
 
 
 def input_value(name: Column) -> Column:
-    """Value of one named input, from the columns dow, month, t_month,
-    mean_7, std_7 and tail of the joined row."""
+    """Value of one named input, from the columns dow, target_month, t_avg,
+    t_r7, t_r30, mean_7, std_7, tail and lag_offset of the joined row."""
     k = lag_index(name)
     return (
         F.when(name == "day_of_week", F.col("dow").cast("double"))
         .when(name == "month", F.col("target_month").cast("double"))
-        .when(name.isin("tavg", "tavg_rolling_7", "tavg_rolling_30"), F.col("t_month"))
+        .when(name == "tavg", F.col("t_avg"))
+        .when(name == "tavg_rolling_7", F.col("t_r7"))
+        .when(name == "tavg_rolling_30", F.col("t_r30"))
         .when(name == "rolling_7_mean", F.col("mean_7"))
         .when(name == "rolling_7_std", F.col("std_7"))
-        .when(k.isNotNull(), F.when(k >= 1, F.try_element_at(F.col("tail"), k)))
+        .when(k.isNotNull(), F.when(k >= 1, F.try_element_at(F.col("tail"), k + F.col("lag_offset"))))
         .otherwise(F.lit(0.0))
     )
 
@@ -66,19 +69,54 @@ def monthly_means(weather: DataFrame) -> DataFrame:
     return weather.groupBy("site_id", F.month("day").alias("target_month")).agg(F.avg("tavg").alias("t_month"))
 
 
-def serving_rows(targets: DataFrame, models: DataFrame, state: DataFrame, months: DataFrame, series_required: bool) -> DataFrame:
-    """Targets (site_id, day, horizon) joined to every model at that horizon,
-    the series state and the monthly temperature; adds the inputs array."""
-    t = targets.withColumn("dow", day_of_week("day")).withColumn("target_month", F.month("day"))
+def serving_rows(
+    targets: DataFrame,
+    models: DataFrame,
+    state: DataFrame,
+    weather: DataFrame,
+    series_required: bool,
+    alignment: str = "serving",
+    s: Settings = DEFAULTS,
+) -> DataFrame:
+    """Targets (site_id, day, horizon) joined to every model at that horizon
+    and the series state; adds the inputs array.
+
+    ``alignment='serving'`` (the default) uses the target day's weekday and
+    month, the site's mean temperature for that calendar month for all three
+    temperature inputs, and lag k = k-th row from the end. ``'training'``
+    serves the series' last row as training saw it: its day's weekday and
+    month, that day's temperature and trailing temperature means, and lag k
+    = the value k rows before the last row."""
+    t = targets.join(models, ["site_id", "horizon"])
     rows = t.join(
-        models.select("site_id", "channel", "horizon", "feature_names", "intercept", "coef"), ["site_id", "horizon"]
-    )
-    rows = rows.join(
-        state.select("site_id", "channel", "mean_7", "std_7", "tail"),
+        state.select("site_id", "channel", "last_day", "mean_7", "std_7", "tail"),
         ["site_id", "channel"],
         "inner" if series_required else "left",
     )
-    rows = rows.join(months, ["site_id", "target_month"], "left")
+    if alignment == "training":
+        temps = rolling_temperature(weather, s).select(
+            "site_id",
+            F.col("day").alias("last_day"),
+            F.col("tavg").alias("t_avg"),
+            F.col("tavg_rolling_7").alias("t_r7"),
+            F.col("tavg_rolling_30").alias("t_r30"),
+        )
+        rows = (
+            rows.withColumn("dow", day_of_week("last_day"))
+            .withColumn("target_month", F.month("last_day"))
+            .withColumn("lag_offset", F.lit(1))
+            .join(temps, ["site_id", "last_day"], "left")
+        )
+    else:
+        rows = (
+            rows.withColumn("dow", day_of_week("day"))
+            .withColumn("target_month", F.month("day"))
+            .withColumn("lag_offset", F.lit(0))
+            .join(monthly_means(weather), ["site_id", "target_month"], "left")
+            .withColumn("t_avg", F.col("t_month"))
+            .withColumn("t_r7", F.col("t_month"))
+            .withColumn("t_r30", F.col("t_month"))
+        )
     return rows.withColumn("input_values", F.transform("feature_names", input_value))
 
 
@@ -99,17 +137,21 @@ def scored(rows: DataFrame) -> DataFrame:
     )
 
 
-def serving_features(weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def serving_features(
+    weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS, alignment: str = "serving"
+) -> DataFrame:
     targets = next_days(site_last_days(state), s)
-    rows = serving_rows(targets, models, state, monthly_means(weather), series_required=True)
+    rows = serving_rows(targets, models, state, weather, True, alignment, s)
     return rows.select(
         "site_id", "channel", "horizon", "day", F.map_from_arrays("feature_names", "input_values").alias("inputs")
     )
 
 
-def score_models(weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def score_models(
+    weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS, alignment: str = "serving"
+) -> DataFrame:
     targets = next_days(site_last_days(state), s)
-    rows = scored(serving_rows(targets, models, state, monthly_means(weather), series_required=True))
+    rows = scored(serving_rows(targets, models, state, weather, True, alignment, s))
     return rows.select("site_id", "channel", "horizon", "day", "forecast", "status")
 
 
@@ -140,7 +182,12 @@ def forecast_targets(days: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
 
 
 def forecast_range(
-    days: DataFrame, weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS
+    days: DataFrame,
+    weather: DataFrame,
+    models: DataFrame,
+    state: DataFrame,
+    s: Settings = DEFAULTS,
+    alignment: str = "serving",
 ) -> DataFrame:
     """Forecast of every channel with a model for each valid request day.
 
@@ -148,7 +195,7 @@ def forecast_range(
     horizon) targets are scored once and joined back to the requests."""
     req = forecast_targets(days, s)
     targets = req.select("site_id", "day", "horizon").distinct()
-    rows = scored(serving_rows(targets, models, state, monthly_means(weather), series_required=False))
+    rows = scored(serving_rows(targets, models, state, weather, False, alignment, s))
     per_target = rows.select("site_id", "day", "horizon", "channel", "forecast", "status")
     return req.select("request_id", "site_id", "day", "horizon").join(
         per_target, ["site_id", "day", "horizon"], "inner"
@@ -156,14 +203,19 @@ def forecast_range(
 
 
 def forecast_date(
-    single: DataFrame, weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS
+    single: DataFrame,
+    weather: DataFrame,
+    models: DataFrame,
+    state: DataFrame,
+    s: Settings = DEFAULTS,
+    alignment: str = "serving",
 ) -> DataFrame:
     """One nested answer per single-day request: channel forecasts, the
     monthly temperature used and the whole-site channel's own forecast."""
     req = forecast_targets(single, s)
     targets = req.select("site_id", "day", "horizon").distinct()
     months = monthly_means(weather)
-    rows = scored(serving_rows(targets, models, state, months, series_required=False))
+    rows = scored(serving_rows(targets, models, state, weather, False, alignment, s))
     per_target = rows.groupBy("site_id", "day", "horizon").agg(
         F.map_from_entries(
             F.collect_list(F.when(F.col("forecast").isNotNull(), F.struct("channel", "forecast")))
@@ -225,20 +277,14 @@ def score_any_models(rows: DataFrame) -> DataFrame:
     return linear.withColumn("forecast", value).withColumn("status", status)
 
 
-def forecast_next_week(weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def forecast_next_week(
+    weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS, alignment: str = "serving"
+) -> DataFrame:
     """Forecast 1..max_horizon days past each site's last reading with the
     trained winner of every series and horizon, whatever its kind."""
     targets = next_days(site_last_days(state), s)
-    t = targets.withColumn("dow", day_of_week("day")).withColumn("target_month", F.month("day"))
-    rows = (
-        t.join(
-            models.select(
-                "site_id", "channel", "horizon", "model_name", "feature_names", "intercept", "coef", "base_value", "trees"
-            ),
-            ["site_id", "horizon"],
-        )
-        .join(state.select("site_id", "channel", "mean_7", "std_7", "tail"), ["site_id", "channel"], "inner")
-        .join(monthly_means(weather), ["site_id", "target_month"], "left")
-        .withColumn("input_values", F.transform("feature_names", input_value))
+    chosen = models.select(
+        "site_id", "channel", "horizon", "model_name", "feature_names", "intercept", "coef", "base_value", "trees"
     )
+    rows = serving_rows(targets, chosen, state, weather, True, alignment, s)
     return score_any_models(rows).select("site_id", "channel", "horizon", "day", "model_name", "forecast", "status")

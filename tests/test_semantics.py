@@ -194,3 +194,19 @@ def test_unpivot_wide_day_rows(spark):
         ("washing machine_lag_1", "2023-01-02"): 7.0,
     }
     assert {r.day.isoformat(): r.tavg for r in weather.collect()} == {"2023-01-01": 5.5, "2023-01-02": None}
+
+
+def test_training_alignment_serves_the_last_row_one_lag_later(spark):
+    clean = series_of(spark, [7.0, 8.0, 9.0])
+    models = spark.createDataFrame(
+        [(1, "fridge", 1, ["lag_1", "day_of_week", "tavg"], 0.0, [1.0, 0.0, 0.0])],
+        "site_id long, channel string, horizon int, feature_names array<string>, intercept double, coef array<double>",
+    )
+    weather = spark.createDataFrame([(1, D0 + dt.timedelta(i), 3.0 + i) for i in range(3)], schemas.SITE_WEATHER)
+    state = windows.series_state(clean)
+    served = forecast.serving_features(weather, models, state).collect()[0].inputs
+    trained = forecast.serving_features(weather, models, state, alignment="training").collect()[0].inputs
+    last = D0 + dt.timedelta(2)
+    assert served["lag_1"] == 9.0 and trained["lag_1"] == 8.0
+    assert trained["day_of_week"] == float(last.weekday()) and trained["tavg"] == 5.0
+    assert served["day_of_week"] == float((last + dt.timedelta(1)).weekday()) and served["tavg"] == 4.0
