@@ -75,11 +75,12 @@ def calendar_features(raw: DataFrame) -> DataFrame:
     return days.select("site_id", "day", *[c.cast("int").alias(n) for n, c in cal.items()])
 
 
-def approx_usage_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_usage_percentiles(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily energy per
     channel across all sites. ``percentile_approx`` merges bounded quantile
     sketches, so a channel present at every site never gathers its rows in
-    one task; rank error is at most n / accuracy."""
+    one task; rank error is at most n / accuracy (0.1% by default, ten times
+    inside a 1% tolerance), and a sketch's size grows with accuracy, not n."""
     present = clean.where(F.col("wh").isNotNull())
     q = F.percentile_approx("wh", [0.5, 0.9, 0.99], accuracy)
     return (
