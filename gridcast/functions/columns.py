@@ -61,12 +61,6 @@ def price_indicator(price_type: Column | str) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), t), F.lit(ACTUAL_PRICE_INDICATOR)).cast("int")
 
 
-def round_half_away(col: Column | str, places: int) -> Column:
-    """Round half away from zero (Spark's ``round`` on doubles does this)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, places)
-
-
 def parse_horizon(col: Column | str) -> Column:
     """Horizon text as an integer, null when it is not a plain integer."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)

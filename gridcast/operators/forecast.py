@@ -164,12 +164,14 @@ def fill_missing_features(models: DataFrame, state: DataFrame) -> DataFrame:
     last = state.select("site_id", "channel", "last_day")
     f = F.col("feature")
     d = F.col("last_day")
-    value = (
-        F.when(f == "is_weekend", F.when(day_of_week(d) >= 5, 1.0).otherwise(0.0))
-        .when(f == "day_of_month", F.dayofmonth(d).cast("double"))
-        .when(f == "quarter", F.quarter(d).cast("double"))
-        .otherwise(F.lit(0.0))
-    )
+    calendar = {
+        "is_weekend": F.when(day_of_week(d) >= 5, 1.0).otherwise(0.0),
+        "day_of_month": F.dayofmonth(d).cast("double"),
+        "quarter": F.quarter(d).cast("double"),
+    }
+    value = F.lit(0.0)
+    for name in reversed(LAST_DAY_CALENDAR):
+        value = F.when(f == name, calendar[name]).otherwise(value)
     return names.join(last, ["site_id", "channel"], "left").select(
         "site_id", "channel", "horizon", "feature", value.alias("value")
     )

@@ -303,10 +303,6 @@ def grow(
     return nodes.forest(roots), leaf_of
 
 
-def scale_leaves(forest: Forest, factor: float) -> None:
-    forest.value = forest.value * factor
-
-
 def apply(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Leaf reached by every row in every tree, shape (trees, rows)."""
     n = x.shape[0]

@@ -43,11 +43,6 @@ def lag_array(value: str, k_max: int, keys=SERIES) -> Column:
     return F.array(*[F.lag(value, k).over(w) for k in range(1, k_max + 1)])
 
 
-def lead_array(value: str, h_max: int, keys=SERIES) -> Column:
-    w = series_window(keys)
-    return F.array(*[F.lead(value, h).over(w) for h in range(1, h_max + 1)])
-
-
 def with_rolling_mean(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     return readings.select(*SERIES, "day", "wh", rolling_mean_col("wh", s.mean_window).alias("rolling_7_mean"))
 

@@ -210,3 +210,13 @@ def test_training_alignment_serves_the_last_row_one_lag_later(spark):
     assert served["lag_1"] == 9.0 and trained["lag_1"] == 8.0
     assert trained["day_of_week"] == float(last.weekday()) and trained["tavg"] == 5.0
     assert served["day_of_week"] == float((last + dt.timedelta(1)).weekday()) and served["tavg"] == 4.0
+
+
+def test_fill_missing_features_uses_last_day_calendar_or_zero(spark):
+    clean = series_of(spark, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0])  # last day 2023-01-07, a Saturday
+    models = spark.createDataFrame(
+        [(1, "fridge", 2, ["lag_2", "is_weekend", "day_of_month", "quarter", "humidity", "month"])],
+        "site_id long, channel string, horizon int, feature_names array<string>",
+    )
+    got = {r.feature: r.value for r in forecast.fill_missing_features(models, windows.series_state(clean)).collect()}
+    assert got == {"is_weekend": 1.0, "day_of_month": 7.0, "quarter": 1.0, "humidity": 0.0}
