@@ -29,8 +29,8 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_readings_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the clean readings table and the quarantine table under
-    ``out_dir`` (replacing earlier output there); return the clean table."""
+    """Write the clean readings table and the quarantine table into the new
+    folder ``out_dir``; return the clean table as read back."""
     raw = tables.read_readings(spark, data_dir)
     clean = cleaning.clean_readings(raw)
     clean_path = sinks.sub(out_dir, "clean_readings")
