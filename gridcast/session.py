@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,6 +17,7 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -44,22 +44,21 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from ``spark.checkpoint.dir``.
 
     A cluster must name it. Only a local session (tests, single-machine
-    runs) without one gets a fresh temporary folder, recorded in the
-    session."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
+    runs) without one gets a fresh temporary folder, which the Spark context
+    then keeps."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if not configured and not current:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        current = tempfile.mkdtemp(prefix="gridcast-shared-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+        configured = tempfile.mkdtemp(prefix="gridcast-shared-")
+    if not current:
+        context.setCheckpointDir(configured)
+    return configured or current
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one job run."""
-    base = shared_dir(spark)
-    path = os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new, unique folder under the shared folder for one job run;
+    whoever writes there first creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
