@@ -9,7 +9,7 @@ of 2 in 100,000; each pair that meets is confirmed on the full shingle sets.
 
 Equal shingle sets are settled before the join. Under one key, documents are
 first compared with the smallest one only. What is then still unconnected is
-compared with all others under the key, so groups of copies cost linear work
+compared with all others around, block by block. So groups of copies cost little
 and yet no link between components is lost."""
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ CHUNKS, WIDTH = 8, 5
 SYMBOLS = CHUNKS * WIDTH
 FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 BLOCK = 1 << 15
+#: Documents on a side, and shingles, that are compared at once.
+GROUP = 256
+SHINGLES = 1 << 13
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -125,8 +128,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = _confirm(heads, texts, words, percent).checkpoint()
     found = components(links)
 
-    rest = _unsettled(buckets.where("members > 2"), found).join(heads, ["a", "b"], "left_anti")
-    more = _confirm(rest, texts, words, percent)
+    more = _settle(_mixed(buckets.where("members > 2"), found).checkpoint(), texts, words, percent)
     joined = components(more.union(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     result = (
@@ -140,20 +142,62 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    mine = texts.withColumnRenamed("doc_id", "a")
+    mine = texts.select(F.col("doc_id").alias("a"), "text")
     other = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text"))
     return pairs.join(mine, "a").join(other, "b").mapInArrow(_confirmed(words, percent), "a long, b long")
 
 
-def _unsettled(buckets: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs that share a key but no component: of each key, the members outside
-    its most frequent component, with all members of other components."""
+def _mixed(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the keys that hold several components, with their own component
+    and the most frequent one under the key (``main``)."""
     placed = buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = counted.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = placed.join(main, "key")
-    outside = mixed.where("component != main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    pairs = outside.join(mixed, "key").where("cx != component and (component = main or x > doc_id)")
-    return pairs.select(F.greatest("x", "doc_id").alias("a"), F.least("x", "doc_id").alias("b")).distinct()
+    return placed.join(main.select("key", "main"), "key").select("main", "doc_id", "component").distinct()
+
+
+def _settle(mixed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of the members outside their keys' main component with all that any
+    key of that component holds.
+
+    Both sides are dealt into blocks of about GROUP documents. A task compares two
+    blocks by one matrix product, so texts travel once per block, not per pair."""
+    outside = F.col("component") != F.col("main")
+    blocks = F.ceil(F.sum(outside.cast("long")) / GROUP).alias("rows"), F.ceil(F.count("*") / GROUP).alias("columns")
+    members = mixed.join(mixed.groupBy("main").agg(*blocks).where("rows > 0"), "main")
+    place = F.xxhash64("doc_id")
+    rows = members.where(outside).select(
+        "main", "doc_id", "component", F.lit(True).alias("asks"), F.pmod(place, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")
+    )
+    columns = members.select(
+        "main", "doc_id", "component", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod(place, "columns").alias("column")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        hashes, first = word_hashes(table.column("text").combine_chunks())
+        sets = [shingle_hashes(hashes[a:b], words) for a, b in zip(first[:-1], first[1:], strict=True)]
+        sizes = np.array([len(x) for x in sets])
+        asks, ids, parts = (table.column(name).to_numpy() for name in ("asks", "doc_id", "component"))
+        ask, answer = np.flatnonzero(asks), np.flatnonzero(~asks)
+        coded = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(coded, kind="stable")
+        coded, owner = coded[order], owner[order]
+        shared = np.zeros((len(ask), len(answer)), np.float32)
+        for start in range(0, int(coded[-1]) + 1, SHINGLES):
+            a, b = np.searchsorted(coded, [start, start + SHINGLES])
+            holds = np.zeros((len(sets), SHINGLES), np.float32)
+            holds[owner[a:b], coded[a:b] - start] = 1
+            shared += holds[ask] @ holds[answer].T
+        alike = 100 * shared >= percent * (sizes[ask][:, None] + sizes[answer] - shared)
+        alike &= parts[ask][:, None] != parts[answer]
+        x, y = np.nonzero(alike)
+        # One link to each component is enough.
+        _, one = np.unique(np.stack([x, parts[answer][y]], axis=1), axis=0, return_index=True)
+        return pa.table({"a": ids[ask][x[one]], "b": ids[answer][y[one]]})
+
+    dealt = rows.union(columns).join(texts, "doc_id")
+    return dealt.groupBy("main", "row", "column").applyInArrow(compare, "a long, b long")
