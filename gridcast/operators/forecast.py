@@ -15,14 +15,11 @@ and then joined back to the requests that asked for them.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.config import DEFAULTS, Settings
 from gridcast.functions.columns import day_of_week
-from gridcast.operators import trees
 from gridcast.operators.windows import rolling_temperature
 
 SERVED_NAMES = ["day_of_week", "month", "tavg", "tavg_rolling_7", "tavg_rolling_30", "rolling_7_mean", "rolling_7_std"]
@@ -236,57 +233,3 @@ def forecast_date(
         F.col("t_month").alias("temperature"),
         "total",
     )
-
-
-def _forest_from_struct(t) -> trees.Forest:
-    return trees.Forest(
-        tree=np.asarray(t["tree"], dtype=np.int32),
-        feature=np.asarray(t["feature"], dtype=np.int32),
-        threshold=np.asarray(t["threshold"], dtype=np.float64),
-        left=np.asarray(t["left"], dtype=np.int32),
-        right=np.asarray(t["right"], dtype=np.int32),
-        value=np.asarray(t["value"], dtype=np.float64),
-        cover=np.asarray(t["cover"], dtype=np.float64),
-        gain=np.asarray(t["gain"], dtype=np.float64),
-        roots=np.asarray(t["roots"], dtype=np.int32),
-    )
-
-
-def forest_prediction(base: pd.Series, forest: pd.DataFrame, x: pd.Series) -> pd.Series:
-    """Sum-of-trees prediction of each row's model at its inputs (Arrow
-    batches; each row carries its own stored node arrays)."""
-    out = np.full(len(x), np.nan)
-    for i in range(len(x)):
-        if forest["roots"].iloc[i] is None or x.iloc[i] is None:
-            continue
-        row = {c: forest[c].iloc[i] for c in forest.columns}
-        xi = np.asarray(x.iloc[i], dtype=np.float64)[None, :]
-        if np.isnan(xi).any():
-            continue
-        out[i] = base.iloc[i] + trees.predict_trees(_forest_from_struct(row), xi).sum()
-    return pd.Series(out)
-
-
-def score_any_models(rows: DataFrame) -> DataFrame:
-    """Forecasts from linear or tree models: the linear ones as a Spark
-    expression, tree ensembles through ``forest_prediction``; floored at 0."""
-    linear = scored(rows)
-    is_tree = F.col("trees").isNotNull()
-    missing = F.exists("input_values", lambda v: v.isNull())
-    tree_pred = F.pandas_udf(forest_prediction, "double")(F.col("base_value"), F.col("trees"), F.col("input_values"))
-    status = F.when(is_tree, F.when(missing, "missing_input").otherwise("ok")).otherwise(F.col("status"))
-    value = F.when(is_tree, F.when(~missing, F.greatest(F.lit(0.0), tree_pred))).otherwise(F.col("forecast"))
-    return linear.withColumn("forecast", value).withColumn("status", status)
-
-
-def forecast_next_week(
-    weather: DataFrame, models: DataFrame, state: DataFrame, s: Settings = DEFAULTS, alignment: str = "serving"
-) -> DataFrame:
-    """Forecast 1..max_horizon days past each site's last reading with the
-    trained winner of every series and horizon, whatever its kind."""
-    targets = next_days(site_last_days(state), s)
-    chosen = models.select(
-        "site_id", "channel", "horizon", "model_name", "feature_names", "intercept", "coef", "base_value", "trees"
-    )
-    rows = serving_rows(targets, chosen, state, weather, True, alignment, s)
-    return score_any_models(rows).select("site_id", "channel", "horizon", "day", "model_name", "forecast", "status")

@@ -97,7 +97,7 @@ def wide_daily(clean: DataFrame, weather: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("channel", "wh"))).alias("wh_by_channel")
     )
     return per_day.join(weather.select("site_id", "day", "tavg"), ["site_id", "day"], "full_outer").select(
-        "site_id", "day", "tavg", "wh_by_channel"
+        "site_id", "day", "tavg", F.coalesce("wh_by_channel", F.create_map().cast("map<string,double>")).alias("wh_by_channel")
     )
 
 

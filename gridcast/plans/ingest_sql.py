@@ -167,7 +167,8 @@ WIDE_DAILY_EXPORT_SQL = f"""WITH {CLEAN_READINGS_CTE}, {CLEAN_WEATHER_CTE},
 per_day AS (
   SELECT site_id, day, map_from_entries(list({{'k': channel, 'v': wh}})) AS wh_by_channel FROM clean GROUP BY ALL
 )
-SELECT coalesce(p.site_id, w.site_id) AS site_id, coalesce(p.day, w.day) AS day, w.tavg, p.wh_by_channel
+SELECT coalesce(p.site_id, w.site_id) AS site_id, coalesce(p.day, w.day) AS day, w.tavg,
+       coalesce(p.wh_by_channel, MAP {{}}) AS wh_by_channel
 FROM per_day p FULL OUTER JOIN weather w ON w.site_id = p.site_id AND w.day = p.day"""
 
 # Present clean values per channel with their 1-based ascending rank; an

@@ -28,7 +28,7 @@ def save_models_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     sinks.write_table(models, models_path, partition_by=["horizon"])
     sinks.write_table(registry.metrics_by_channel(current), sinks.sub(out_dir, "metrics"))
     sinks.write_table(
-        registry.importance_table(tables.read_model_runs(spark, data_dir)), sinks.sub(out_dir, "importances")
+        registry.importance_table(current), sinks.sub(out_dir, "importances")
     )
     sinks.write_table(registry.run_metadata(current), sinks.sub(out_dir, "run_metadata"))
     return sinks.read_back(spark, models_path, models)

@@ -2,23 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
-import duckdb
 import pytest
 
+from datasets import dataset, duck_views
 from gridcast.session import build_session
 
-PROJECT_TABLES = ["sites", "meter_readings", "site_weather", "price_payloads", "tool_requests", "model_runs"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def dataset(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,15 +14,6 @@ def spark():
     yield session
 
 
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in PROJECT_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return dataset("sf0.01")

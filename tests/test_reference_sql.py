@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import dataset, duck_views
+from datasets import dataset, duck_views
 from gridcast.plans import (
     features,
     features_sql,

@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import dataset
+from datasets import dataset
 from gridcast.operators import registry
 from gridcast.sources import cleaning, tables
 from gridcast.streaming import upserts
@@ -59,6 +59,28 @@ def test_reading_upserts_resume_and_match_batch(spark):
     assert same(upserts.read_daily_table(spark, work), upserts.daily_usage(batch_clean).select(*upserts.DAILY_COLUMNS))
 
 
+def test_a_stop_before_publishing_loses_nothing(spark, monkeypatch):
+    raw = tables.read_readings(spark, dataset("odd"))
+    stops = iter([False, False, True])
+    current = upserts.current_partitions
+
+    def stopped(*args):
+        if next(stops, False):
+            raise RuntimeError("stopped for the test")
+        return current(*args)
+
+    def start(feed_dir, work, progress):
+        try:
+            upserts.upsert_readings_stream(spark, feed_dir, work, progress, max_files=1)
+        except Exception:  # the stream reports the stop as a failure of its own kind
+            upserts.upsert_readings_stream(spark, feed_dir, work, progress, max_files=1)
+
+    monkeypatch.setattr(upserts, "current_partitions", stopped)
+    work = resumed_run(spark, raw, start)
+    assert next(stops, None) is None
+    assert same(upserts.read_clean_table(spark, work), cleaning.clean_readings(raw))
+
+
 def test_daily_usage_counts(spark):
     # made-up readings for one site-day: a whole-site value, one present and
     # one missing appliance
