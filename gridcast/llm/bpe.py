@@ -27,7 +27,7 @@ from gridcast.llm.words import pieces, prefix_hashes, span_hashes, text_buffers,
 
 #: How byte-level tokenizers without a pattern of their own cut texts.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: White space outside ASCII.
 OTHER_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
