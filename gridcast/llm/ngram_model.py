@@ -29,7 +29,7 @@ from gridcast.llm.words import pieces, word_hashes
 END = np.uint64(0x454E44)
 SIGN = np.uint64(1 << 63)
 LOW = np.uint64((1 << 32) - 1)
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 400_000
 SEGMENT_WORDS = 2_000_000
 SEGMENT_TOKENS = 2_000_000
 #: Few words still make so many segments, so that the work spreads.
