@@ -30,7 +30,13 @@ LAST_DAY_CALENDAR = ["is_weekend", "day_of_month", "quarter"]
 
 def lag_index(name: Column) -> Column:
     """k of an input named lag_k, null for other names."""
-    return F.when(name.rlike(LAG_PATTERN), F.regexp_extract(name, LAG_PATTERN, 1).cast("int"))
+    return F.when(name.rlike(LAG_PATTERN), F.regexp_extract(name, LAG_PATTERN, 1).try_cast("int"))
+
+
+def deepest_lag(models: DataFrame) -> int:
+    """Greatest k of any input named lag_k, 0 without one."""
+    names = models.select(F.explode("feature_names").alias("name"))
+    return names.agg(F.max(lag_index(F.col("name")))).first()[0] or 0
 
 
 def input_value(name: Column) -> Column:

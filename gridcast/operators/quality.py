@@ -103,9 +103,7 @@ def wide_daily(clean: DataFrame, weather: DataFrame) -> DataFrame:
 
 def cap_total(clean: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Readings of the site-days whose whole-site energy is present and at
-    most the cap. The kept days are a semi-join filter: one row per
-    site-day, which the adaptive planner broadcasts when it is small."""
-    kept_days = clean.where(
-        (F.col("channel") == s.total_channel) & F.col("wh").isNotNull() & (F.col("wh") <= s.total_cap_wh)
-    ).select("site_id", "day")
-    return clean.join(kept_days, ["site_id", "day"], "left_semi").select("site_id", "channel", "day", "wh")
+    most the cap. A window over the site-day, by which the readings should
+    already be clustered."""
+    total = F.max(F.when(F.col("channel") == s.total_channel, F.col("wh"))).over(Window.partitionBy("site_id", "day"))
+    return clean.select("site_id", "channel", "day", "wh", total.alias("total")).where(F.col("total") <= s.total_cap_wh).drop("total")

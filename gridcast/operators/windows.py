@@ -87,15 +87,15 @@ def rolling_temperature(weather: DataFrame, s: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def series_state(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def series_state(readings: DataFrame, s: Settings = DEFAULTS, lags: int = 0) -> DataFrame:
     """Per series: its first and last day, the last 30 values (k = 1 is the
-    last row), means of the last 7 and 14 rows and the sample deviation of
+    last row; up to ``lags`` where that is more), means of the last 7 and 14 rows and the sample deviation of
     the last 7 (0 with fewer than two values).
 
     Rows are numbered from the end with a window; the tail is then a plain
-    grouped aggregate over rows with number <= 30, so only a bounded tail
+    grouped aggregate over rows with a small number, so only a bounded tail
     of each series takes part in the aggregation."""
-    depth = max(s.max_lags, s.long_mean_window, s.mean_window)
+    depth = max(s.max_lags, s.long_mean_window, s.mean_window, lags)
     rn = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("day").desc()))
     first = F.min("day").over(Window.partitionBy(*SERIES))
     tail_rows = readings.select(*SERIES, "day", "wh", rn.alias("rn"), first.alias("first_day")).where(
@@ -109,7 +109,8 @@ def series_state(readings: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
         F.avg(F.when(F.col("rn") <= s.long_mean_window, F.col("wh"))).alias("mean_14"),
         F.coalesce(F.stddev_samp(F.when(F.col("rn") <= s.mean_window, F.col("wh"))), F.lit(0.0)).alias("std_7"),
     )
-    tail = F.transform(F.sequence(F.lit(1), F.lit(s.max_lags)), lambda k: F.try_element_at(F.col("tail_map"), k))
+    length = F.greatest(F.lit(s.max_lags), F.size("tail_map"))
+    tail = F.transform(F.sequence(F.lit(1), length), lambda k: F.try_element_at(F.col("tail_map"), k))
     return agg.select(*SERIES, "first_day", "last_day", tail.alias("tail"), "mean_7", "mean_14", "std_7")
 
 

@@ -2,9 +2,8 @@
 days after each site's last reading or for requested days.
 
 The per-series state (last values and recent statistics, one row per
-series) is computed once and checkpointed to the shared folder; site spans
-for request validation are derived from it, so the readings are shuffled
-only once per job.
+series) is computed once and checkpointed to the shared folder. Jobs that answer
+requests first keep the readings of the sites asked about.
 """
 
 from __future__ import annotations
@@ -15,24 +14,31 @@ from pyspark.sql import functions as F
 from gridcast.operators import forecast, requests, windows
 from gridcast.plans.ingest import clean_readings, clean_weather
 from gridcast.plans.registry import current_models
+from gridcast.plans.requests import validated_requests
 from gridcast.session import shared_dir
-from gridcast.sources import tables
+from gridcast.sources import cleaning, tables
 
 
-def series_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_state(spark: SparkSession, data_dir: str, models: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """State of every series, or of those of the sites in ``asked``, as far back as the
+    models look."""
     shared_dir(spark)
-    return windows.series_state(clean_readings(spark, data_dir)).checkpoint(eager=True)
+    raw = tables.read_readings(spark, data_dir)
+    if asked is not None:
+        raw = raw.join(asked.select("site_id").distinct(), "site_id", "left_semi")
+    return windows.series_state(cleaning.clean_readings(raw), lags=forecast.deepest_lag(models)).checkpoint()
 
 
-def validated_from_state(spark: SparkSession, data_dir: str, state: DataFrame) -> DataFrame:
-    spans = state.groupBy("site_id").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-    return requests.validate_requests(tables.read_requests(spark, data_dir), spans)
+def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid forecast requests, stored since both the state and the answer need them."""
+    shared_dir(spark)
+    return requests.valid_requests(validated_requests(spark, data_dir), requests.FORECAST_TOOL).checkpoint()
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of every series for each of the next seven days."""
-    state = series_state(spark, data_dir)
-    return forecast.serving_features(clean_weather(spark, data_dir), current_models(spark, data_dir), state)
+    models = current_models(spark, data_dir)
+    return forecast.serving_features(clean_weather(spark, data_dir), models, series_state(spark, data_dir, models))
 
 
 def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +49,21 @@ def fill_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear-model forecasts 1..7 days past each site's last reading."""
-    state = series_state(spark, data_dir)
-    return forecast.score_models(clean_weather(spark, data_dir), current_models(spark, data_dir), state)
+    models = current_models(spark, data_dir)
+    return forecast.score_models(clean_weather(spark, data_dir), models, series_state(spark, data_dir, models))
 
 
 def forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid forecast request, each target day's forecast per channel."""
-    state = series_state(spark, data_dir)
-    valid = requests.valid_requests(validated_from_state(spark, data_dir, state), requests.FORECAST_TOOL)
-    days = requests.request_days(valid)
-    return forecast.forecast_range(days, clean_weather(spark, data_dir), current_models(spark, data_dir), state)
+    valid, models = forecast_requests(spark, data_dir), current_models(spark, data_dir)
+    state = series_state(spark, data_dir, models, valid)
+    return forecast.forecast_range(requests.request_days(valid), clean_weather(spark, data_dir), models, state)
 
 
 def forecast_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested single-day forecast answers."""
-    state = series_state(spark, data_dir)
-    valid = requests.valid_requests(validated_from_state(spark, data_dir, state), requests.FORECAST_TOOL)
+    valid, models = forecast_requests(spark, data_dir), current_models(spark, data_dir)
     single = valid.where(F.col("init_date") == F.col("end_date")).select(
         "request_id", "site_id", "last_day", F.col("init_date").alias("day")
     )
-    return forecast.forecast_date(single, clean_weather(spark, data_dir), current_models(spark, data_dir), state)
+    return forecast.forecast_date(single, clean_weather(spark, data_dir), models, series_state(spark, data_dir, models, single))

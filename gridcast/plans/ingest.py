@@ -20,6 +20,11 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_readings(tables.read_readings(spark, data_dir))
 
 
+def clean_site_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings clustered by site and day."""
+    return cleaning.clean_readings(tables.read_readings(spark, data_dir), cleaning.SITE_DAY)
+
+
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_weather(tables.read_weather(spark, data_dir))
 
@@ -96,7 +101,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of site-days whose whole-site energy is present and within the cap."""
-    return quality.cap_total(clean_readings(spark, data_dir))
+    return quality.cap_total(clean_site_days(spark, data_dir))
 
 
 def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +110,12 @@ def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_daily_export_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    wide = quality.wide_daily(clean_readings(spark, data_dir), clean_weather(spark, data_dir))
-    sinks.write_delimited(wide, sinks.sub(out_dir, "wide_daily_csv"))
-    return wide
+    wide = quality.wide_daily(clean_site_days(spark, data_dir), clean_weather(spark, data_dir))
+    path = sinks.sub(out_dir, "wide_daily")
+    sinks.write_table(wide, path)
+    stored = sinks.read_back(spark, path, wide)
+    sinks.write_delimited(stored, sinks.sub(out_dir, "wide_daily_csv"))
+    return stored
 
 
 def wide_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:

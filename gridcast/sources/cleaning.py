@@ -14,6 +14,7 @@ from gridcast.functions.columns import clean_value, nan_to_null, normalize_chann
 
 SERIES_KEY = ["site_id", "channel"]
 READING_KEY = ["site_id", "channel", "day"]
+SITE_DAY = ["site_id", "day"]
 
 
 def labelled_readings(raw: DataFrame) -> DataFrame:
@@ -29,14 +30,15 @@ def labelled_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clustered_readings(raw: DataFrame) -> DataFrame:
-    """Labelled raw readings hash-partitioned by (site_id, channel).
+def clustered_readings(raw: DataFrame, by: list[str] = SERIES_KEY) -> DataFrame:
+    """Labelled raw readings hash-partitioned by (site_id, channel), or by SITE_DAY
+    for jobs whose rules are about the channels of a day.
 
     The de-duplication, every series window and the per-series summaries
     share this single shuffle. A series holds at most one clean row per
     calendar day, so no partition holds more than whole series, and a site
     with thousands of channels spreads over many partitions."""
-    return labelled_readings(raw).repartition(*SERIES_KEY)
+    return labelled_readings(raw).repartition(*by)
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -53,14 +55,12 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_readings(raw: DataFrame, cluster_by_series: bool = True) -> DataFrame:
+def clean_readings(raw: DataFrame, by: list[str] = SERIES_KEY) -> DataFrame:
     """One reading per (site_id, channel, day): the latest received row wins.
 
     ``wh`` is null where the winning row's value is null, NaN or negative.
-    With ``cluster_by_series`` the rows are first hash-partitioned by
-    (site_id, channel) (see ``clustered_readings``)."""
-    rows = clustered_readings(raw) if cluster_by_series else labelled_readings(raw)
-    return latest_per_key(rows)
+    The rows are first hash-partitioned by ``by`` (see ``clustered_readings``)."""
+    return latest_per_key(clustered_readings(raw, by))
 
 
 def quarantine_readings(raw: DataFrame) -> DataFrame:

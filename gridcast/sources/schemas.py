@@ -109,6 +109,27 @@ MODEL_RUNS = T.StructType(
     ]
 )
 
+STORED_FORECASTS = T.StructType(
+    [
+        T.StructField("forecast_id", T.LongType()),
+        T.StructField("site_id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("issued_at", T.TimestampType()),
+        T.StructField("horizon", T.IntegerType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("wh", T.DoubleType()),
+    ]
+)
+
+METER_LINKS = T.StructType(
+    [
+        T.StructField("link_id", T.LongType()),
+        T.StructField("site_id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("parent", T.StringType()),
+    ]
+)
+
 BY_NAME = {
     "sites": SITES,
     "meter_readings": METER_READINGS,
@@ -116,4 +137,6 @@ BY_NAME = {
     "price_payloads": PRICE_PAYLOADS,
     "tool_requests": TOOL_REQUESTS,
     "model_runs": MODEL_RUNS,
+    "stored_forecasts": STORED_FORECASTS,
+    "meter_links": METER_LINKS,
 }

@@ -42,5 +42,13 @@ def read_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
 
 
+def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_forecasts")
+
+
+def read_meter_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "meter_links")
+
+
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sites")

@@ -6,7 +6,16 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = ["sites", "meter_readings", "site_weather", "price_payloads", "tool_requests", "model_runs"]
+PROJECT_TABLES = [
+    "sites",
+    "meter_readings",
+    "site_weather",
+    "price_payloads",
+    "tool_requests",
+    "model_runs",
+    "stored_forecasts",
+    "meter_links",
+]
 
 
 def data_root() -> str:

@@ -7,6 +7,8 @@ import pytest
 from compare import assert_same_rows
 from datasets import dataset, duck_views
 from gridcast.plans import (
+    advice,
+    advice_sql,
     features,
     features_sql,
     forecasting,
@@ -123,6 +125,11 @@ CASES = {
     "score_models": (forecasting.score_models, forecasting_sql.SCORE_MODELS_SQL, ["site_id", "channel", "horizon"]),
     "forecast_range": (forecasting.forecast_range, forecasting_sql.FORECAST_RANGE_SQL, ["request_id", "day", "channel"]),
     "forecast_date": (forecasting.forecast_date, forecasting_sql.FORECAST_DATE_SQL, ["request_id"]),
+    "channel_share_trend": (advice.channel_share_trend, advice_sql.CHANNEL_SHARE_TREND_SQL, ["site_id", "channel", "month"]),
+    "load_shift_savings": (advice.load_shift_savings, advice_sql.LOAD_SHIFT_SAVINGS_SQL, ["site_id", "channel"]),
+    "forecast_backtest": (advice.forecast_backtest, advice_sql.FORECAST_BACKTEST_SQL, ["site_id", "channel", "horizon"]),
+    "forecast_cost": (advice.forecast_cost, advice_sql.FORECAST_COST_SQL, ["site_id", "channel", "day"]),
+    "reconcile_meters": (advice.reconcile_meters, advice_sql.RECONCILE_METERS_SQL, ["site_id", "channel", "day"]),
     "stream_readings_upsert": (
         streams.stream_readings_upsert,
         streams_sql.STREAM_READINGS_UPSERT_SQL,

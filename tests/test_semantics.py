@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import forecast, prices, quality, requests, series, splits, training, windows
+from gridcast.operators import advice, forecast, meters, prices, quality, requests, series, splits, training, windows
 from gridcast.sources import cleaning, schemas
 
 D0 = dt.date(2023, 1, 1)
@@ -220,3 +220,71 @@ def test_fill_missing_features_uses_last_day_calendar_or_zero(spark):
     )
     got = {r.feature: r.value for r in forecast.fill_missing_features(models, windows.series_state(clean)).collect()}
     assert got == {"is_weekend": 1.0, "day_of_month": 7.0, "quarter": 1.0, "humidity": 0.0}
+
+
+def test_lags_beyond_thirty_are_served(spark):
+    clean = series_of(spark, [float(i) for i in range(40)])
+    models = spark.createDataFrame(
+        [(1, "fridge", 1, ["lag_35", "lag_41"], 0.0, [1.0, 1.0])],
+        "site_id long, channel string, horizon int, feature_names array<string>, intercept double, coef array<double>",
+    )
+    weather = spark.createDataFrame([(1, D0, 3.0)], schemas.SITE_WEATHER)
+    state = windows.series_state(clean, lags=forecast.deepest_lag(models))
+    assert forecast.serving_features(weather, models, state).collect()[0].inputs == {"lag_35": 5.0, "lag_41": None}
+
+
+def test_share_of_the_month_counts_days_with_both_values(spark):
+    rows = [(1, "aggregate", 0, 100.0), (1, "fridge", 0, 20.0), (1, "aggregate", 1, None), (1, "fridge", 1, 50.0)]
+    rows += [(1, "aggregate", 31, 100.0), (1, "fridge", 31, 50.0), (1, "aggregate", 90, 10.0), (1, "fridge", 90, 5.0)]
+    got = sorted(advice.channel_share_trend(cleaning.clean_readings(raw_readings(spark, rows))).collect(), key=lambda r: r.month)
+    assert [(r.month.month, r.days, r.share) for r in got] == [(1, 1, 0.2), (2, 1, 0.5), (4, 1, 0.5)]
+    assert [r.share_change for r in got] == [None, pytest.approx(0.3), None]
+
+
+def test_forecasts_are_scored_against_later_readings_only(spark):
+    clean = cleaning.clean_readings(raw_readings(spark, [(1, "fridge", i, 10.0 * i) for i in range(1, 4)]))
+    early, late = T0, T0 + dt.timedelta(days=9)
+    issued = [(1, 1, "Fridge ", early, 1, D0 + dt.timedelta(1), 12.0), (2, 1, "fridge", early, 1, D0 + dt.timedelta(3), 26.0)]
+    issued += [issued[0], (3, 1, "fridge", late, 1, D0 + dt.timedelta(2), 99.0), (4, 1, "fridge", early, 1, D0 + dt.timedelta(8), 1.0)]
+    row = advice.forecast_backtest(spark.createDataFrame(issued, schemas.STORED_FORECASTS), clean).collect()[0]
+    assert (row.forecasts, row.scored, row.mae, row.bias) == (4, 2, 3.0, -1.0)
+    assert row.rmse == pytest.approx(10**0.5) and row.r2 == pytest.approx(1 - 20 / 200)
+
+
+def test_forecast_cost_uses_the_price_known_when_issued(spark):
+    day = D0 + dt.timedelta(1)  # a Monday
+    noon = dt.datetime(2023, 1, 2, 12)
+    # A price of 100 fetched before the forecast was issued, revised to 300 after it.
+    prices_of_day = [(1001, noon, 100.0, T0, 1), (1001, noon, 300.0, T0 + dt.timedelta(hours=2), 2)]
+    elements = spark.createDataFrame(prices_of_day, "indicator_id int, ts timestamp, value double, fetched_at timestamp, payload_id long")
+    issued = T0 + dt.timedelta(hours=1)
+    rows = [(1, 1, "a", issued, 1, day, 1e6), (2, 1, "b", issued + dt.timedelta(days=1), 1, day + dt.timedelta(5), 1e6)]
+    rows.append((3, 1, "c", T0 - dt.timedelta(days=1), 1, day, 1e6))
+    got = {r.channel: (r.method, r.cost_eur) for r in advice.forecast_cost(spark.createDataFrame(rows, schemas.STORED_FORECASTS), elements).collect()}
+    assert got == {"a": ("real_prices", 100.0), "b": ("historical_estimation", 285.0), "c": ("unavailable", None)}
+
+
+def test_meters_are_reconciled_through_panels_and_rings(spark):
+    links = [(1, 1, "Panel", "Aggregate"), (2, 1, "oven", "panel "), (3, 1, "lamp", "panel"), (4, 1, "lamp", "aggregate")]
+    links += [(5, 2, "x", "y"), (6, 2, "y", "x"), (7, 2, "z", "x")]  # a ring of wrong links
+    rows = [(1, "aggregate", 0, 100.0), (1, "oven", 0, 30.0), (1, "lamp", 0, 20.0), (1, "oven", 1, None), (2, "z", 0, 4.0)]
+    found = meters.reconcile_meters(spark.createDataFrame(links, schemas.METER_LINKS), cleaning.clean_readings(raw_readings(spark, rows)))
+    got = {(r.site_id, r.channel, (r.day - D0).days): (r.wh, r.below_wh, r.missing_meters, r.unmetered_wh) for r in found.collect()}
+    assert got == {
+        (1, "aggregate", 0): (100.0, 50.0, 0, 50.0),
+        (1, "panel", 0): (None, 50.0, 0, None),
+        (1, "aggregate", 1): (None, None, 2, None),
+        (1, "panel", 1): (None, None, 2, None),
+        (2, "x", 0): (None, 4.0, 0, None),
+        (2, "y", 0): (None, 4.0, 0, None),
+    }
+
+
+def test_savings_compare_the_mean_with_the_cheapest_hour(spark):
+    clean = cleaning.clean_readings(raw_readings(spark, [(1, "oven", 0, 1e6), (1, "oven", 1, 1e6), (1, "aggregate", 0, 9e6)]))
+    hourly = spark.createDataFrame(
+        [(1001, dt.datetime(2023, 1, 1, h), v, T0, 1) for h, v in enumerate([30.0, -10.0, None])],
+        "indicator_id int, ts timestamp, value double, fetched_at timestamp, payload_id long",
+    )
+    row = advice.load_shift_savings(clean, hourly).collect()[0]
+    assert (row.channel, row.days, row.cost_eur, row.cheapest_eur, row.saving_eur) == ("oven", 1, 10.0, -10.0, 20.0)
