@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import quality, windows
 from gridcast.session import new_work_dir
-from gridcast.sources import cleaning, sinks, tables
+from gridcast.sources import cleaning, sinks, tables, wide
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +110,10 @@ def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_daily_export_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    wide = quality.wide_daily(clean_site_days(spark, data_dir), clean_weather(spark, data_dir))
+    days = quality.wide_daily(clean_site_days(spark, data_dir), clean_weather(spark, data_dir))
     path = sinks.sub(out_dir, "wide_daily")
-    sinks.write_table(wide, path)
-    stored = sinks.read_back(spark, path, wide)
+    sinks.write_table(days, path)
+    stored = sinks.read_back(spark, path, days)
     sinks.write_delimited(stored, sinks.sub(out_dir, "wide_daily_csv"))
     return stored
 
@@ -123,6 +123,14 @@ def wide_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_daily_export_to(spark, data_dir, new_work_dir(spark, "wide-export"))
 
 
+def import_site_files_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the rows of all sites' history files as one long readings table."""
+    rows = wide.read_site_files(spark, folder)
+    path = sinks.sub(out_dir, "readings")
+    sinks.write_table(rows, path)
+    return sinks.read_back(spark, path, rows)
+
+
 def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 7- and 30-row mean temperature of every site-day with weather."""
     return windows.rolling_temperature(clean_weather(spark, data_dir))

@@ -5,12 +5,56 @@ a null value, since row-based windows count them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import clean_value, normalize_channel
 
 
+#: Cells of a history file that are turned into rows at once.
+BLOCK_CELLS = 200_000
+
+
+def _cells_as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    for batch in batches:
+        for site, content in zip(batch.column("site_id").to_pylist(), batch.column("content"), strict=True):
+            lines = csv.reader(io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8", newline=""))
+            channels = next(lines, [])[2:]
+            while channels and (block := list(islice(lines, max(1, BLOCK_CELLS // len(channels))))):
+                block = [line for line in block if line]
+                line = pa.array(np.repeat(np.arange(len(block)), len(channels)))
+                values = pa.array([cell or None for row in block for cell in row[2:]], pa.string())
+                yield pa.record_batch(
+                    {
+                        "site_id": pa.array(np.full(len(line), site)),
+                        "channel": pa.array(channels * len(block), pa.string()),
+                        "day": pa.array([row[0] for row in block], pa.string()).cast(pa.date32()).take(line),
+                        "wh": values.cast(pa.float64()),
+                        "tavg": pa.array([row[1] or None for row in block], pa.string()).cast(pa.float64()).take(line),
+                    }
+                )
+
+
+def read_site_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Long rows (site_id, channel, day, wh, tavg) of the history files in
+    ``folder/site_id=N/``: a header with Date, tavg and the site's channels, then a
+    line per day. Every cell gives a row, an empty one a null value.
+
+    Headers differ and may hold quoted line breaks, so a file is read as a whole, by
+    one task; it holds one site's days."""
+    files = spark.read.format("binaryFile").load(folder).select(F.col("site_id").cast("long").alias("site_id"), "content")
+    return files.mapInArrow(_cells_as_rows, "site_id long, channel string, day date, wh double, tavg double")
+
+
 def read_wide_csv(spark, path: str) -> DataFrame:
     """A headed delimited file, every column read as text and cast later."""
     return spark.read.option("header", True).csv(path)
