@@ -34,16 +34,21 @@ def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
     return {f"{name}_low": low, f"{name}_high": high, f"{name}_before": before.astype(np.uint32), f"{name}_shape": np.array([n, width])}
 
 
+#: Place of the one with a given rank (0 to 7) in each byte.
+PLACES = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64)
+
+
 def _select(word: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Place of the one with ``rank`` ones below it in each word."""
     word, rank, place = word.copy(), rank.astype(np.int64), np.zeros(len(word), np.int64)
-    for half in (32, 16, 8, 4, 2, 1):
-        ones = np.bitwise_count(word & np.uint64((1 << half) - 1)).astype(np.int64)
+    for half in (32, 16, 8):
+        ones = np.bitwise_count(word & np.uint64((1 << half) - 1))
         beyond = rank >= ones
-        rank -= np.where(beyond, ones, 0)
-        place += np.where(beyond, half, 0)
-        word >>= np.where(beyond, np.uint64(half), np.uint64(0))
-    return place
+        rank -= ones * beyond
+        shift = beyond * np.uint8(half)
+        place += shift
+        word >>= shift
+    return place + PLACES[word.astype(np.uint8), rank]
 
 
 class EliasFano:
@@ -71,24 +76,42 @@ class EliasFano:
         place = word * 64 + _select(self.high[word], i - self.before[word])
         return (place - i).astype(np.uint64) << np.uint64(self.width) | self._low(i)
 
-    def _below(self, high: np.ndarray) -> np.ndarray:
-        """How many numbers have upper bits below ``high``: the ones ahead of the
-        zero that ends the bucket before it."""
-        zero = np.maximum(high - 1, 0)
-        word = np.minimum(np.searchsorted(self.zeros, zero, "right") - 1, len(self.zeros) - 1)
-        place = word * 64 + _select(~self.high[word], zero - self.zeros[word])
-        return np.where(high > 0, np.minimum(place - zero, self.size), 0)
+    def _zero(self, i: np.ndarray) -> np.ndarray:
+        """Place of the zeros with the numbers ``i`` (-1 for the number -1)."""
+        word = np.searchsorted(self.zeros, np.maximum(i, 0), "right") - 1
+        return np.where(i < 0, -1, word * 64 + _select(~self.high[word], np.maximum(i, 0) - self.zeros[word]))
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
-        """Place of the first number that is not below each value (``size``: none)."""
+    def _bucket(self, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place (exclusive) of the numbers with these upper bits,
+        which stand between two zeros."""
+        begin = self._zero(upper - 1) + 1
+        rest = ~self.high[begin >> 6] >> (begin & 63).astype(np.uint64)
+        end = begin + np.bitwise_count(~rest & (rest - ONE))
+        later = np.flatnonzero(rest == 0)  # the second zero is in another word
+        end[later] = self._zero(upper[later])
+        return begin - upper, end - upper
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of the first number that is not below each value (``size``: none),
+        and whether it equals the value."""
         values = np.asarray(values, np.uint64)
-        top = int(self.zeros[-1]) - 1 if len(self.zeros) else 0
+        # The last upper bits have no numbers; greater ones count as these.
+        top = int(self.zeros[-1]) - 1
         upper = np.minimum(values >> np.uint64(self.width), np.uint64(top)).astype(np.int64)
-        start, end = self._below(upper), self._below(upper + 1)
+        start, stop = self._bucket(upper)
         rest = values & np.uint64((1 << self.width) - 1)
-        while (open_ := start < end).any():
-            middle = (start + end) // 2
-            less = open_ & (self._low(np.minimum(middle, max(self.size - 1, 0))) < rest)
-            start = np.where(less, middle + 1, start)
-            end = np.where(open_ & ~less, middle, end)
-        return start
+        equal = np.zeros(len(values), bool)
+        open_ = np.flatnonzero(start < stop)
+        while len(open_):
+            middle = (start[open_] + stop[open_]) >> 1
+            low = self._low(middle)
+            less = low < rest[open_]
+            equal[open_] |= low == rest[open_]
+            start[open_[less]] = middle[less] + 1
+            stop[open_[~less]] = middle[~less]
+            open_ = open_[start[open_] < stop[open_]]
+        return start, equal
+
+    def successor(self, values: np.ndarray) -> np.ndarray:
+        """Place of the first number that is not below each value (``size``: none)."""
+        return self.find(values)[0]

@@ -33,7 +33,7 @@ def map_arrays(address: str) -> dict[str, np.ndarray]:
     first copied to a nameless temporary file, which ends with its last user."""
     store, path = fs.FileSystem.from_uri(address)
     if isinstance(store, fs.LocalFileSystem):
-        data = np.memmap(path, np.uint8, "r")
+        data = np.asarray(np.memmap(path, np.uint8, "r"))
     else:
         with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
             while block := source.read(1 << 22):

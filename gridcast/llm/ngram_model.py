@@ -104,8 +104,7 @@ class Reader:
         for s in np.unique(segment[segment >= 0]).tolist():
             level = self._level(self.model.vocabulary[s][3], ("hashes", "counts"))
             mine = np.flatnonzero(segment == s)
-            at = np.minimum(level["hashes"].successor(values[mine]), level["hashes"].size - 1)
-            known = level["hashes"].get(at) == values[mine]
+            at, known = level["hashes"].find(values[mine])
             mine, at = mine[known], at[known]
             start = level["counts"].get(at).astype(np.int64)
             ids[mine], before[mine] = at + self.offsets[s], start + self.masses[s]
@@ -142,14 +141,13 @@ class Reader:
             contexts, starts, followers = level["contexts"], level["starts"], level["followers"]
             first, second = keys[mine] >> np.uint64(32), keys[mine] & LOW
             context, back = distinct(first)
-            at = np.minimum(contexts.successor(context), contexts.size - 1)
-            seen = contexts.get(at) == context
+            at, seen = contexts.find(context)
+            at = np.minimum(at, contexts.size - 1)
             start, end = starts.get(at).astype(np.int64), starts.get(at + 1).astype(np.int64)
             base = np.where(start > 0, followers.get(np.maximum(start - 1, 0)), np.uint64(0))
             target = base[back] + second + np.uint64(1)
-            found = followers.successor(target)
-            hit = seen[back] & (found < end[back])
-            hit[hit] = followers.get(found[hit]) == target[hit]
+            found, equal = followers.find(target)
+            hit = seen[back] & equal & (found < end[back])
             shares[mine[hit]] = np.exp2(level["shares"][found[hit]] / -STEPS)
         return shares
 
@@ -200,13 +198,11 @@ def train(texts: DataFrame, folder: str, text: str = "text", prior: float = 1.0)
         reader = Reader(model)
         for _, tokens, starts in token_blocks(batches):
             (ids, counts, before), token, previous = _pairs(reader, tokens, starts)
-            order = np.argsort(ids)  # pairs as places of ids: smaller numbers, same order
-            keys, pair = distinct((ids[previous] << 32 | ids[token]).view(np.uint64))
-            first = np.searchsorted(ids, (keys >> np.uint64(32)).astype(np.int64), sorter=order)
-            second = np.searchsorted(ids, (keys & LOW).astype(np.int64), sorter=order)
-            first, second = order[first], order[second]
+            keys, pair = distinct((previous << 32 | token).view(np.uint64))
+            first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & LOW).astype(np.int64)
             segment = reader.segments(before[first], counts[first], before[second])
-            yield pa.record_batch({"segment": pa.array(segment), "pair": pa.array(keys.view(np.int64)), "n": pa.array(np.bincount(pair))})
+            keys = ids[first] << 32 | ids[second]
+            yield pa.record_batch({"segment": pa.array(segment), "pair": pa.array(keys), "n": pa.array(np.bincount(pair))})
 
     def build_pairs(table: pa.Table) -> pa.Table:
         order = np.argsort(keys := table.column("pair").to_numpy())
