@@ -31,7 +31,7 @@ SIGN = np.uint64(1 << 63)
 LOW = np.uint64((1 << 32) - 1)
 BLOCK_TOKENS = 400_000
 SEGMENT_WORDS = 2_000_000
-SEGMENT_TOKENS = 2_000_000
+SEGMENT_TOKENS = 1_000_000
 #: Few words still make so many segments, so that the work spreads.
 LEAST_SEGMENTS = 24
 #: Steps of a stored probability for each halving.
@@ -67,6 +67,11 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[order], place[coded.indices.to_numpy()]
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
 @dataclass
 class NgramModel:
     """Addresses and sizes of a trained model; small enough to send to tasks."""
@@ -202,13 +207,15 @@ def train(texts: DataFrame, folder: str, text: str = "text", prior: float = 1.0)
             first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & LOW).astype(np.int64)
             segment = reader.segments(before[first], counts[first], before[second])
             keys = ids[first] << 32 | ids[second]
-            yield pa.record_batch({"segment": pa.array(segment), "pair": pa.array(keys), "n": pa.array(np.bincount(pair))})
+            yield pa.record_batch({"segment": pa.array(segment.astype(np.int32)), "pair": pa.array(keys), "n": pa.array(np.bincount(pair).astype(np.int32))})
 
     def build_pairs(table: pa.Table) -> pa.Table:
         order = np.argsort(keys := table.column("pair").to_numpy())
-        keys, begins = np.unique(keys[order], return_index=True)
-        seen = np.add.reduceat(table.column("n").to_numpy()[order], begins)
-        contexts, starts = np.unique(keys >> 32, return_index=True)
+        keys = keys[order]
+        begins = run_starts(keys)
+        keys, seen = keys[begins], np.add.reduceat(table.column("n").to_numpy()[order], begins, dtype=np.int64)
+        starts = run_starts(keys >> 32)
+        contexts = keys[starts] >> 32
         followers = (keys & int(LOW)) + 1
         ends = np.append(starts[1:], len(keys))
         base = np.concatenate([[0], np.cumsum(followers[ends - 1])[:-1]])
@@ -219,8 +226,8 @@ def train(texts: DataFrame, folder: str, text: str = "text", prior: float = 1.0)
         levels["shares"] = np.round(-STEPS * np.log2(seen / np.repeat(totals, lengths))).astype(np.uint16)
         return pa.table({"segment": table.column("segment")[:1], "address": [save_arrays(folder, levels)]})
 
-    pairs = given.mapInArrow(count_pairs, "segment long, pair long, n long")
-    model.pairs = {r.segment: r.address for r in pairs.groupBy("segment").applyInArrow(build_pairs, "segment long, address string").collect()}
+    pairs = given.mapInArrow(count_pairs, "segment int, pair long, n int")
+    model.pairs = {r.segment: r.address for r in pairs.groupBy("segment").applyInArrow(build_pairs, "segment int, address string").collect()}
     return model
 
 
