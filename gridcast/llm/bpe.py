@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from gridcast.llm.lexicon import compile_lexicon, look_up
 from gridcast.llm.mapped import map_arrays, save_arrays
-from gridcast.llm.words import pieces, prefix_hashes, span_hashes, text_buffers, word_spans
+from gridcast.llm.words import in_batches, pieces, prefix_hashes, span_hashes, text_buffers, word_spans
 
 #: How byte-level tokenizers without a pattern of their own cut texts.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -214,7 +214,7 @@ def build_lexicon(texts: DataFrame, tokenizer: str, folder: str, size: int = 50_
                     counts.clear()
         yield rows(counts)
 
-    counted = texts.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = in_batches(texts).select(F.col(text).cast("string").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = [row.word for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
     encode = Encoder(tokenizer)
     words = {w.encode(): np.frombuffer(encode.merge(w), np.uint32).tolist() for w in frequent if w not in encode.special}
@@ -238,5 +238,5 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon: str | None = None, do
                     }
                 )
 
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    given = in_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     return given.mapInArrow(run, f"doc_id {given.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")

@@ -15,6 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.words import in_batches
+
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -129,7 +131,7 @@ def find_notices(
                 )
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(counts, pa.int64()), "found": pa.array(found, PLACES)})
 
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    given = in_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     return given.mapInArrow(
         run, f"doc_id {kind}, n_words long, found array<struct<label: string, first_word: long, words: string, score: double, phrase: boolean>>"
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import components
-from gridcast.llm.words import mix, pieces, shingle_hashes, word_hashes
+from gridcast.llm.words import in_batches, mix, pieces, shingle_hashes, word_hashes
 from gridcast.session import shared_dir
 
 CHUNKS, WIDTH = 8, 5
@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     without words are linked with nothing, as are rows without an id. Repeated
     rows come out as often as they came in."""
     shared_dir(docs.sparkSession)
-    given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    given = in_batches(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     described = given.mapInArrow(_described(words), "doc_id long, n_shingles long, digest binary, keys array<long>").checkpoint()
     sets = described.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("same"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.elias_fano import EliasFano, encode
 from gridcast.llm.mapped import map_arrays, save_arrays
-from gridcast.llm.words import pieces, word_hashes
+from gridcast.llm.words import in_batches, pieces, word_hashes
 
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x454E44)
@@ -170,7 +170,7 @@ def train(texts: DataFrame, folder: str, text: str = "text", prior: float = 1.0)
     """Count all words and pairs of the texts (A-Z lower-cased, null: empty) and
     write the model to ``folder`` on shared storage. No text, no knowledge: every
     word is then equally likely. Holds up to 2**31 distinct words."""
-    given = texts.select(F.lit(0).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    given = in_batches(texts).select(F.lit(0).alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, _ in token_blocks(batches):
@@ -259,6 +259,6 @@ def score(docs: DataFrame, model: NgramModel, doc_id: str = "doc_id", text: str
                 }
             )
 
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    given = in_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = given.schema["doc_id"].dataType.simpleString()
     return given.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, word_score double, score double")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gridcast.llm.bpe import encoder
-from gridcast.llm.words import mix, pieces, word_hashes
+from gridcast.llm.words import in_batches, mix, pieces, word_hashes
 
 DIMENSIONS = 3
 BITS = 16
@@ -103,7 +103,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, doc_i
                 )
                 filled += int(bounds[-1])
 
-    given = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    given = in_batches(docs).select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     kind = given.schema["doc_id"].dataType.simpleString()
     # Copies share a place on the curve; their ids keep such a group divisible.
     ordered = given.withColumn("place", curve_key("text")).repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")

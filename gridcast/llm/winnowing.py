@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from gridcast.llm.words import pieces, prefix_hashes, span_hashes, text_buffers
+from gridcast.llm.words import in_batches, pieces, prefix_hashes, span_hashes, text_buffers
 
 GRAM = 32
 WINDOW = 64
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, texts: list[str], keep: list[str]) -> DataFram
     32-bit integers in order of position) and their byte ``positions``. Null and
     empty texts have empty fingerprints; equal texts have equal ones."""
     kept = [f"kept_{i}" for i in range(len(keep))]
-    given = docs.select(*(F.col(name).alias(k) for name, k in zip(keep, kept, strict=True)), *(F.col(t).cast("string").alias(f"text_{i}") for i, t in enumerate(texts)))
+    given = in_batches(docs).select(*(F.col(name).alias(k) for name, k in zip(keep, kept, strict=True)), *(F.col(t).cast("string").alias(f"text_{i}") for i, t in enumerate(texts)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,8 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 PIECE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -64,6 +66,13 @@ def pieces(batch: pa.RecordBatch, text: str, size: int = PIECE_BYTES) -> Iterato
         start = stop
 
 
+def in_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` as it is. From now on its session hands rows to Python in batches of
+    BATCH_BYTES, or of one longer row; ten thousand long texts need too much memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def prefix_hashes(data: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """Running polynomial sums from which ``span_hashes`` reads any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
