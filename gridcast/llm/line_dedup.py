@@ -2,12 +2,12 @@
 
 Each text is cut into chunks of whole lines where a rolling hash over the line
 hashes says so, so equal passages are cut alike wherever they stand. A long
-line is a chunk of its own. Chunks with equal hashes are compared byte by
-byte; the first occurrence stays. Only DataFrame operations are used."""
+line is a chunk of its own. Short runs of chunks are compared by 128 bits of
+hashes; the first occurrence stays. Only DataFrame operations are used."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridcast.llm.quality import let
@@ -43,41 +43,87 @@ def chunks(text: Column) -> Column:
     return let(F.split(text, "\n"), lambda lines: let(ends(lines), lambda last: cut(lines, last)))
 
 
+def spans(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
+    """``id``, ``version``, ``start`` and ``end`` of short runs of chunks with at least
+    ``min_words`` words, and two hashes of what stands there. Chunks without words don't count.
+
+    From each chunk on, the shortest such run is taken, and up to each chunk as well.
+    Together these cover every longer run, and lie within it."""
+    given = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(chunks(F.col(text))).alias("at", "chunk"))
+    words = F.regexp_count("chunk", F.lit(r"[^ \t-\r]+")).cast("long").alias("words")
+    marks = F.xxhash64("chunk").alias("mark"), F.xxhash64(F.lit(1), "chunk").alias("check")
+    own = Window.partitionBy("id", "version")
+    placed = (
+        given.select("id", "version", "at", words, *marks)
+        .where("words > 0")
+        .repartition("id", "version")
+        .distinct()
+        .withColumn("through", F.sum("words").over(own.orderBy("at")))
+        .withColumn("before", F.col("through") - F.col("words"))
+    )
+
+    def span(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.min("at").over(frame).alias("start"),
+            F.max("at").over(frame).alias("end"),
+            F.sum("words").over(frame).alias("total"),
+            F.xxhash64(F.collect_list("mark").over(frame)).alias("mark"),
+            F.xxhash64(F.lit(1), F.collect_list("check").over(frame)).alias("check"),
+        )
+
+    onward = span(own.orderBy("before").rangeBetween(0, min_words - 1))
+    back = span(own.orderBy("through").rangeBetween(1 - min_words, 0))
+    both = placed.select("id", "version", "words", onward.alias("onward"), back.alias("back"))
+    # A run back that needs its last chunk is also the run onward from its first.
+    found = F.array(
+        F.when(F.col("onward.total") >= min_words, F.col("onward")),
+        F.when(F.col("back.total") - F.col("words") >= min_words, F.col("back")),
+    )
+    return both.select("id", "version", F.inline(F.array_compact(found))).drop("total")
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the new column
-    ``removed_chunks`` (0: the text is as it was).
-
-    A passage is a run of neighbouring chunks that all occur earlier in the
-    corpus (at a smaller doc_id, or further up in the text) and that have
-    ``min_words`` words together. What a text loses is its lines, and the line
-    breaks that joined them. Null and empty texts stay as they are. Equal rows
-    count as one text and come out alike; rows without an id keep their text."""
+    ``removed_chunks``: how many stretches are gone (0: the text is as it was).
+
+    A passage is a run of chunks with ``min_words`` words or more that stands earlier in
+    the corpus as well (at a smaller doc_id, or further up in the text).
+    Blank lines between its chunks may differ, and go with it. What a text
+    loses is its lines, and the line breaks that joined them. Null and empty texts
+    stay as they are. Equal rows count as one text and come out alike; rows without
+    an id keep their text."""
     shared_dir(docs.sparkSession)
-    given = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(chunks(F.col(text))).alias("at", "chunk"))
-    given = given.withColumn("mark", F.xxhash64("chunk"))
-    place = F.struct("id", "version", "at")
-    repeated = given.where("chunk != ''").groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    suspects = given.join(repeated, "mark").checkpoint()
-    first = suspects.groupBy("mark", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = suspects.join(first, ["mark", "chunk"]).where(place > F.col("first"))
-
-    run = Window.partitionBy("id", "version")
-    passages = (
-        later.select("id", "version", "at", F.regexp_count("chunk", F.lit(r"[^ \t-\r]+")).alias("words"))
-        .withColumn("run", F.col("at") - F.row_number().over(run.orderBy("at")))
-        .withColumn("total", F.sum("words").over(Window.partitionBy("id", "version", "run")))
-        .where(F.col("total") >= min_words)
+    runs = spans(docs, doc_id, text, min_words).checkpoint()
+    place = F.struct("id", "version", "start", "end")
+    first = runs.groupBy("mark", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
+    later = runs.join(first, ["mark", "check"]).where(place > F.col("first"))
+
+    order = Window.partitionBy("id", "version").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (
+        later.where("id is not null")
+        .select("id", "version", "start", "end", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int").alias("opens"))
+        .withColumn("stretch", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "version", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    removed = passages.groupBy("id", "version").agg(F.collect_set("at").alias("gone"))
+    removed = stretches.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone"))
+
+    def without(parts: Column, gone: Column) -> Column:
+        def kept(stretch: Column, i: Column) -> Column:
+            begin = F.coalesce(F.get(gone, i - 1)["end"] + 1, F.lit(0))
+            return F.slice(parts, begin + 1, stretch["start"] - begin)
+
+        rest = F.struct(F.size(parts).alias("start"), F.size(parts).alias("end"))
+        return F.array_join(F.flatten(F.transform(F.array_append(gone, rest), kept)), "\n")
 
     left = docs.withColumn("removed_chunks", F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")))
     key = F.col("removed_chunks")
     joined = left.join(removed, (key["id"] == removed["id"]) & (key["version"] == removed["version"]), "left")
-    kept = F.array_join(F.filter(chunks(left[text]), lambda chunk, i: ~F.array_contains(removed["gone"], i)), "\n")
     others = [left[name] for name in docs.columns if name not in (text, "removed_chunks")]
     result = joined.select(
         *others,
-        F.when(removed["gone"].isNull(), left[text]).otherwise(kept).alias(text),
+        F.when(removed["gone"].isNull(), left[text]).otherwise(let(chunks(left[text]), lambda parts: without(parts, removed["gone"]))).alias(text),
         F.coalesce(F.size(removed["gone"]), F.lit(0)).alias("removed_chunks"),
     )
     return result.select(*(name for name in docs.columns if name != "removed_chunks"), "removed_chunks")

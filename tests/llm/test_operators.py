@@ -95,6 +95,15 @@ def test_repeated_passage_stays_once(spark):
     assert (found[3].text, found[4].text, found[5].text) == ("short line\nshort line", None, "")
 
 
+def test_repeated_paragraphs_go_with_the_blank_lines_between(spark):
+    paragraphs = [prose(seed, 30) for seed in (13, 14, 15)]
+    rows = [(1, "\n\n".join([prose(23, 40), *paragraphs])), (2, "\n\n".join([prose(24, 40), *paragraphs, prose(25, 40)]))]
+    rows += [(3, "\n \n\n".join(paragraphs)), (4, f"{paragraphs[0]}\n\n{prose(26, 40)}")]
+    found = by_id(line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[1].text == rows[0][1] and found[4].text == rows[3][1]
+    assert found[2].text == f"{prose(24, 40)}\n\n\n{prose(25, 40)}" and found[3].text == ""
+
+
 def test_elias_fano_reads_and_searches():
     values = np.sort(np.random.default_rng(0).integers(0, 2**50, 3000, dtype=np.uint64))
     coded = EliasFano(encode(values, "v"), "v")
