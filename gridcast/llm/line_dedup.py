@@ -1,9 +1,8 @@
 """Removal of passages that occur in several places of a corpus.
 
-Each text is cut into chunks of whole lines where a rolling hash over the line
-hashes says so, so equal passages are cut alike wherever they stand. A long
-line is a chunk of its own. Short runs of chunks are compared by 128 bits of
-hashes; the first occurrence stays. Only DataFrame operations are used."""
+A passage consists of whole lines. Short runs of lines are compared by 128 bits of
+hashes, from every line on, so a passage is found whatever stands around it. The
+first occurrence stays. Only DataFrame operations are used."""
 
 from __future__ import annotations
 
@@ -13,45 +12,16 @@ from pyspark.sql import functions as F
 from gridcast.llm.quality import let
 from gridcast.session import shared_dir
 
-#: A chunk of short lines ends at one line in DIVISOR, and next to lines of at
-#: least LONG_LINE characters.
-DIVISOR = 2
-LONG_LINE = 100
-
-
-def chunks(text: Column) -> Column:
-    """Array of the chunks of a text; joined by line breaks they are the text."""
-
-    def ends(lines: Column) -> Column:
-        def closes(i: Column) -> Column:
-            here, following = F.get(lines, i), F.get(lines, i + 1)
-            return (
-                following.isNull()
-                | (F.greatest(F.length(here), F.length(following)) >= LONG_LINE)
-                | (F.pmod(F.xxhash64(F.get(lines, i - 1), here), F.lit(DIVISOR)) == 0)
-            )
-
-        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), closes)
-
-    def cut(lines: Column, last: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(last, i - 1), F.lit(-1))
-            return F.array_join(F.slice(lines, start + 2, end - start), "\n")
-
-        return F.transform(last, chunk)
-
-    return let(F.split(text, "\n"), lambda lines: let(ends(lines), lambda last: cut(lines, last)))
-
 
 def spans(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``id``, ``version``, ``start`` and ``end`` of short runs of chunks with at least
-    ``min_words`` words, and two hashes of what stands there. Chunks without words don't count.
+    """``id``, ``version``, ``start`` and ``end`` of short runs of lines with at least
+    ``min_words`` words, and two hashes of their lines. Lines without words don't count.
 
-    From each chunk on, the shortest such run is taken, and up to each chunk as well.
+    From each line on, the shortest such run is taken, and up to each line as well.
     Together these cover every longer run, and lie within it."""
-    given = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(chunks(F.col(text))).alias("at", "chunk"))
-    words = F.regexp_count("chunk", F.lit(r"[^ \t-\r]+")).cast("long").alias("words")
-    marks = F.xxhash64("chunk").alias("mark"), F.xxhash64(F.lit(1), "chunk").alias("check")
+    given = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
+    words = F.regexp_count("line", F.lit(r"[^ \t-\r]+")).cast("long").alias("words")
+    marks = F.xxhash64("line").alias("mark"), F.xxhash64(F.lit(1), "line").alias("check")
     own = Window.partitionBy("id", "version")
     placed = (
         given.select("id", "version", "at", words, *marks)
@@ -74,7 +44,7 @@ def spans(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
     onward = span(own.orderBy("before").rangeBetween(0, min_words - 1))
     back = span(own.orderBy("through").rangeBetween(1 - min_words, 0))
     both = placed.select("id", "version", "words", onward.alias("onward"), back.alias("back"))
-    # A run back that needs its last chunk is also the run onward from its first.
+    # Any other run back is also the run onward from its first line.
     found = F.array(
         F.when(F.col("onward.total") >= min_words, F.col("onward")),
         F.when(F.col("back.total") - F.col("words") >= min_words, F.col("back")),
@@ -86,12 +56,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """``docs`` with repeated passages taken out of ``text``, and the new column
     ``removed_chunks``: how many stretches are gone (0: the text is as it was).
 
-    A passage is a run of chunks with ``min_words`` words or more that stands earlier in
-    the corpus as well (at a smaller doc_id, or further up in the text).
-    Blank lines between its chunks may differ, and go with it. What a text
-    loses is its lines, and the line breaks that joined them. Null and empty texts
-    stay as they are. Equal rows count as one text and come out alike; rows without
-    an id keep their text."""
+    A passage is a run of lines with ``min_words`` words or more that stands earlier in
+    the corpus as well (at a smaller doc_id, or further up in the text). Blank lines
+    in it may differ, and go with it. What a text loses is its lines, and the line
+    breaks that joined them. Null and empty texts stay as they are. Equal rows count
+    as one text and come out alike; rows without an id keep their text."""
     shared_dir(docs.sparkSession)
     runs = spans(docs, doc_id, text, min_words).checkpoint()
     place = F.struct("id", "version", "start", "end")
@@ -109,12 +78,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     removed = stretches.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone"))
 
-    def without(parts: Column, gone: Column) -> Column:
+    def without(lines: Column, gone: Column) -> Column:
         def kept(stretch: Column, i: Column) -> Column:
             begin = F.coalesce(F.get(gone, i - 1)["end"] + 1, F.lit(0))
-            return F.slice(parts, begin + 1, stretch["start"] - begin)
+            return F.slice(lines, begin + 1, stretch["start"] - begin)
 
-        rest = F.struct(F.size(parts).alias("start"), F.size(parts).alias("end"))
+        rest = F.struct(F.size(lines).alias("start"), F.size(lines).alias("end"))
         return F.array_join(F.flatten(F.transform(F.array_append(gone, rest), kept)), "\n")
 
     left = docs.withColumn("removed_chunks", F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")))
@@ -123,7 +92,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     others = [left[name] for name in docs.columns if name not in (text, "removed_chunks")]
     result = joined.select(
         *others,
-        F.when(removed["gone"].isNull(), left[text]).otherwise(let(chunks(left[text]), lambda parts: without(parts, removed["gone"]))).alias(text),
+        F.when(removed["gone"].isNull(), left[text]).otherwise(let(F.split(left[text], "\n"), lambda lines: without(lines, removed["gone"]))).alias(text),
         F.coalesce(F.size(removed["gone"]), F.lit(0)).alias("removed_chunks"),
     )
     return result.select(*(name for name in docs.columns if name != "removed_chunks"), "removed_chunks")

@@ -104,6 +104,20 @@ def test_repeated_paragraphs_go_with_the_blank_lines_between(spark):
     assert found[2].text == f"{prose(24, 40)}\n\n\n{prose(25, 40)}" and found[3].text == ""
 
 
+def test_repeated_passages_of_short_lines_go_whatever_surrounds_them(spark):
+    rows, wanted = [], {}
+    for i in range(20):
+        passage = [prose(100 * i + k, 9) for k in range(6)]
+        for copy in (0, 1):
+            before, after = ([prose(5000 + 100 * i + 10 * k + copy, 9) for k in span] for span in (range(4), range(4, 8)))
+            rows.append((20 * copy + i, "\n".join([*before, *passage, *after])))
+            wanted[20 * copy + i] = "\n".join([*before, *after]) if copy else rows[-1][1]
+    rows.append((40, "\n".join([prose(0, 9), *(prose(k, 9) for k in range(2, 6)), prose(1, 9)])))  # other order: at most 36 words in a row
+    wanted[40] = rows[-1][1]
+    found = by_id(line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: row.text for i, row in found.items()} == wanted
+
+
 def test_elias_fano_reads_and_searches():
     values = np.sort(np.random.default_rng(0).integers(0, 2**50, 3000, dtype=np.uint64))
     coded = EliasFano(encode(values, "v"), "v")
