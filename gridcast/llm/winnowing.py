@@ -16,8 +16,9 @@ from pyspark.sql.types import DoubleType
 
 from gridcast.llm.words import in_batches, pieces, prefix_hashes, span_hashes, text_buffers
 
-GRAM = 32
-WINDOW = 64
+#: Small enough that texts from 46 bytes on are recognised by half of their bytes.
+GRAM = 12
+WINDOW = 12
 PLACES = np.uint64((1 << 32) - 1)
 
 

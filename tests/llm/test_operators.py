@@ -175,6 +175,13 @@ def test_notices_with_edits_are_found(spark):
     assert rows[2].found == rows[3].found == []
 
 
+def test_short_texts_share_a_fingerprint_with_their_first_half():
+    for seed in range(50):
+        text, other = prose(seed, 20)[:60], prose(seed + 100, 20)[:30]
+        hashes, _, first = winnowing.winnow(pa.array([text, text[:30] + other]))
+        assert {*hashes[: first[1]].tolist()} & {*hashes[first[1] :].tolist()}
+
+
 def test_winnowing_matches_brute_force_and_its_guarantee():
     texts = ["", "abc", prose(4, 8), prose(5, 200), "a" * 500]
     hashes, places, first = winnowing.winnow(pa.array(texts), gram=5, window=8)
