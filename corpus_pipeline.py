@@ -27,9 +27,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, and one row of those that
+    repeat an id and text. Rows without an id all stay."""
+    marked = near_duplicates.near_duplicates(docs).where("doc_id is not null")
+    kept = marked.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).where("kept").checkpoint()
+    single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(repeated).unionByName(docs.where("doc_id is null")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

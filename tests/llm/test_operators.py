@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridcast.llm import archive, bpe, chat_format, license_notices, line_dedup, near_duplicates, ngram_model, packing, quality, winnowing
 from gridcast.llm.elias_fano import EliasFano, encode
 from gridcast.session import new_work_dir
@@ -78,6 +79,13 @@ def test_near_duplicates_of_a_large_loose_group_match_all_pairs(spark):
     assert [rows[i].component_id for i in range(120)] == root
 
 
+def test_pipeline_keeps_rows_without_id_and_one_of_repeated_rows(spark):
+    rows = [(None, prose(30, 80)), (None, prose(31, 80)), (1, prose(32, 80)), (1, prose(32, 80)), (2, prose(32, 80)), (3, prose(33, 80))]
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each(spark, given, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([*rows[:3], rows[5]], key=str)
+
+
 def test_archive_gives_back_every_record(spark):
     pages = spark.createDataFrame([(1, "http://a/", "<p>é</p>"), (2, "b\r\nc", "<p>é</p>"), (3, None, None)], "page_id long, url string, html string")
     folder = new_work_dir(spark, "archive-test")
