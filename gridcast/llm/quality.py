@@ -38,7 +38,7 @@ class Rule:
 
 
 RULES = (
-    Rule("n_words", least=50, most=1_000_000),
+    Rule("n_words", least=50),
     Rule("repeat_word_ratio", most=0.5),
     Rule("mean_word_length", least=2, most=14),
     Rule("symbol_ratio", most=0.1),
