@@ -96,9 +96,14 @@ class Scanner:
         for number, spans in windows.items():
             notice, pattern = self.notices[number]
             for begin, stop in spans:
-                for match in pattern.finditer(text, begin, min(stop, len(text))):
-                    score = 1 - sum(match.fuzzy_counts) / len(notice.words)
-                    found.add((number, match.start(), match.end(), notice.label, score))
+                # The best match comes first, so others may stand before and after it.
+                left = [(begin, min(stop, len(text)))]
+                while left:
+                    begin, stop = left.pop()
+                    if stop - begin >= len(notice.words) - notice.edits and (match := pattern.search(text, begin, stop)):
+                        score = 1 - sum(match.fuzzy_counts) / len(notice.words)
+                        found.add((number, match.start(), match.end(), notice.label, score))
+                        left += [(begin, match.start()), (match.end(), stop)]
         return sorted(found)
 
 

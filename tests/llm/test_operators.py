@@ -189,6 +189,12 @@ def test_notices_with_edits_are_found(spark):
     assert rows[2].found == rows[3].found == []
 
 
+def test_misspelt_notice_before_an_exact_one_is_found():
+    scanner = license_notices.Scanner({}, license_notices.NOTICES[:1])
+    text = "relaesed under the mit license released under the mit license released under teh mit license"
+    assert [text[start:end].split()[0] for _, start, end, _, _ in scanner.notices_in(text)] == ["relaesed", "released", "released"]
+
+
 def test_short_texts_share_a_fingerprint_with_their_first_half():
     for seed in range(50):
         text, other = prose(seed, 20)[:60], prose(seed + 100, 20)[:30]
