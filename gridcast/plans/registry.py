@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridcast.config import DEFAULTS
 from gridcast.operators import registry
 from gridcast.session import new_work_dir
 from gridcast.sources import cleaning, sinks, tables
@@ -13,9 +15,14 @@ def current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.current_models(tables.read_model_runs(spark, data_dir))
 
 
+def served_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current models of the horizons that forecasts are made for."""
+    return current_models(spark, data_dir).where(F.col("horizon").between(1, DEFAULTS.max_horizon))
+
+
 def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current model of every series and horizon, flagged when it lacks parameters."""
-    return registry.load_models(current_models(spark, data_dir))
+    return registry.load_models(served_models(spark, data_dir))
 
 
 def save_models_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -41,17 +48,17 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test and cross-validation errors of every current model."""
-    return registry.metrics_by_channel(current_models(spark, data_dir))
+    return registry.metrics_by_channel(served_models(spark, data_dir))
 
 
 def metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, horizon-by-channel maps of MAE, RMSE and R²."""
-    return registry.metric_pivot(current_models(spark, data_dir))
+    return registry.metric_pivot(served_models(spark, data_dir))
 
 
 def best_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best channel by MAE and by R² per site and horizon."""
-    return registry.best_by_horizon(current_models(spark, data_dir))
+    return registry.best_by_horizon(served_models(spark, data_dir))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ def _round(expr: str, places: int) -> str:
 LOAD_MODELS_SQL = f"""WITH {CURRENT_MODELS_CTE}
 SELECT site_id, channel, horizon, run_id, model_name, feature_names, intercept, coef, trained_at,
        coalesce(coef IS NOT NULL AND len(coef) = len(feature_names), false) AS has_params
-FROM current"""
+FROM current WHERE horizon BETWEEN 1 AND 7"""
 
 SAVE_MODELS_SQL = f"""WITH {CURRENT_MODELS_CTE}
 SELECT site_id, channel, horizon, run_id, model_name, feature_names, intercept, coef, trained_at,
@@ -19,7 +19,7 @@ SELECT site_id, channel, horizon, run_id, model_name, feature_names, intercept,
 FROM current"""
 
 METRICS_BY_CHANNEL_SQL = f"""WITH {CURRENT_MODELS_CTE}
-SELECT site_id, channel, horizon, model_name, mae, rmse, r2, cv_score FROM current"""
+SELECT site_id, channel, horizon, model_name, mae, rmse, r2, cv_score FROM current WHERE horizon BETWEEN 1 AND 7"""
 
 METRIC_PIVOT_SQL = f"""WITH {CURRENT_MODELS_CTE},
 long AS (
@@ -28,13 +28,13 @@ long AS (
   UNION ALL SELECT site_id, horizon, channel, 'r2', r2 FROM current
 )
 SELECT site_id, metric, horizon, map_from_entries(list({{'k': channel, 'v': value}})) AS by_channel
-FROM long GROUP BY site_id, metric, horizon"""
+FROM long WHERE horizon BETWEEN 1 AND 7 GROUP BY site_id, metric, horizon"""
 
 BEST_BY_HORIZON_SQL = f"""WITH {CURRENT_MODELS_CTE},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY site_id, horizon ORDER BY mae, channel) AS rm,
             row_number() OVER (PARTITION BY site_id, horizon ORDER BY r2 DESC, channel) AS rr
-  FROM current
+  FROM current WHERE horizon BETWEEN 1 AND 7
 )
 SELECT a.site_id, a.horizon, a.channel AS best_mae_channel, {_round('a.mae', 3)} AS best_mae,
        b.channel AS best_r2_channel, {_round('b.r2', 3)} AS best_r2

@@ -141,7 +141,7 @@ FROM clean c LEFT JOIN price p USING (day)
 WHERE c.channel = 'aggregate' AND c.wh IS NOT NULL"""
 
 # Current model per (site_id, channel, horizon): latest trained_at, then
-# run_id, then entry_id; channel trimmed and lower-cased, integer horizon 1..7.
+# run_id, then entry_id; channel trimmed and lower-cased, integer horizon.
 CURRENT_MODELS_CTE = r"""
 keyed AS (
   SELECT * REPLACE (lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS channel,
@@ -153,7 +153,7 @@ current AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY site_id, channel, horizon
                                  ORDER BY trained_at DESC, run_id DESC, entry_id DESC) AS rn
-    FROM keyed WHERE horizon BETWEEN 1 AND 7
+    FROM keyed WHERE horizon IS NOT NULL
   ) WHERE rn = 1
 )"""
 

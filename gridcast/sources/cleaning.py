@@ -162,20 +162,20 @@ MODEL_FIELDS = [
 ]
 
 
-def keyed_model_runs(runs: DataFrame, max_horizon: int = 7) -> DataFrame:
+def keyed_model_runs(runs: DataFrame) -> DataFrame:
     """Registry rows with the channel normalised and the horizon as an
-    integer; rows whose horizon is not 1..max_horizon are ignored."""
+    integer; rows whose horizon is not an integer are ignored."""
     return (
         runs.withColumn("channel", normalize_channel("channel"))
         .withColumn("horizon", parse_horizon("horizon"))
-        .where(F.col("horizon").between(1, max_horizon))
+        .where("horizon is not null")
     )
 
 
-def current_models(runs: DataFrame, max_horizon: int = 7) -> DataFrame:
+def current_models(runs: DataFrame) -> DataFrame:
     """The latest registry row of every (site_id, channel, horizon): greatest
     trained_at, then run_id, then entry_id. Copies of a row change nothing."""
-    keyed = keyed_model_runs(runs, max_horizon)
+    keyed = keyed_model_runs(runs)
     order = F.struct("trained_at", "run_id", "entry_id")
     picked = keyed.groupBy("site_id", "channel", "horizon").agg(
         F.max_by(F.struct(*MODEL_FIELDS), order).alias("m")
