@@ -80,7 +80,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, doc_i
 
         encode = encoder(tokenizer)
         # Sequences are numbered within the range that this task packs.
-        filled = (TaskContext.get().partitionId() << 40) * length
+        number, filled = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             for piece in pieces(batch, "text"):
                 ids, bounds = encode.encode(piece.column("text"))
@@ -96,7 +96,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, doc_i
                         "doc_id": piece.column("doc_id").take(pa.array(owner)),
                         "start": pa.array(cuts[:-1] - bounds[owner]),
                         "doc_tokens": pa.array(np.diff(bounds)[owner]),
-                        "sequence_id": pa.array(place // length),
+                        "sequence_id": pa.array(number + place // length),
                         "offset": pa.array(place % length),
                         "ids": pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids)]),
                     }

@@ -21,7 +21,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     repetition, and whether the whole rule table keeps it."""
     m = F.col("quality")
     base_failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
-    counts = [m[name] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    counts = [m[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return quality.assess(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", *counts, base_failed.alias("base_failed"), (~base_failed & m["kept"]).alias("kept"), m["broken"].alias("broken_rules")
     )
