@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import archive, bpe, chat_format, license_notices, ngram_model, packing, quality, winnowing
+from gridcast.llm import archive, bpe, chat_format, license_notices, ngram_model, packing, periodic_runs, quality, winnowing
 from gridcast.llm import line_dedup as repeats
 from gridcast.llm import near_duplicates as duplicates
 from gridcast.session import new_work_dir, shared_dir
@@ -63,6 +63,23 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of runs, the strongest one, and digests of all runs and
+    of the text without what they repeat."""
+    best = periodic_runs.strongest(F.col("runs"))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return periodic_runs.find_runs(docs).withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of six sevenths of them; the others,
     chosen by their id, are held out and show how well it carries over."""
