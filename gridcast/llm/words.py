@@ -85,10 +85,10 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the first word number of each text
-    (one more entry than texts)."""
-    solid = ~WHITE[data]
+    (one more entry than texts). ``gaps`` tells of each byte whether it parts words."""
+    solid = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = edge[:-1].copy()
