@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import archive, bpe, chat_format, license_notices, ngram_model, packing, periodic_runs, quality, ranked_search, winnowing
+from gridcast.llm import archive, bpe, chat_format, license_notices, ngram_model, overlap_join, packing, periodic_runs, quality, ranked_search, winnowing
 from gridcast.llm import line_dedup as repeats
 from gridcast.llm import near_duplicates as duplicates
 from gridcast.session import new_work_dir, shared_dir
@@ -68,6 +68,11 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the group of texts that runs of four words link at 85% overlap."""
+    return overlap_join.overlapping(read(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document the number of runs, the strongest one, and digests of all runs and
     of the text without what they repeat."""
