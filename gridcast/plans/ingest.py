@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import quality, windows
-from gridcast.session import new_work_dir
+from gridcast.session import new_work_dir, shared_dir
 from gridcast.sources import cleaning, sinks, tables, wide
 
 
@@ -33,21 +33,28 @@ def hourly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.hourly_prices(tables.read_payloads(spark, data_dir))
 
 
-def ingest_readings_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the clean readings table and the quarantine table into the new
-    folder ``out_dir``; return the clean table as read back."""
-    raw = tables.read_readings(spark, data_dir)
-    clean = cleaning.clean_readings(raw)
-    clean_path = sinks.sub(out_dir, "clean_readings")
-    sinks.write_table(clean, clean_path)
-    sinks.write_table(cleaning.quarantine_readings(raw), sinks.sub(out_dir, "readings_quarantine"))
-    return sinks.read_back(spark, clean_path, clean)
+READINGS = "readings"
+
+
+def ingest_readings_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Sort out the raw readings in one pass and publish them under ``root``, where this
+    run replaces the last one for readers (see ``stored_readings``). Returns the clean
+    readings of this run."""
+    rows = cleaning.sorted_out_readings(tables.read_readings(spark, data_dir))
+    folder = sinks.publish(spark, root, lambda folder: sinks.write_table(rows, sinks.sub(folder, READINGS), ["taken"]))
+    return cleaning.taken_readings(spark.read.parquet(sinks.sub(folder, READINGS)))
+
+
+def stored_readings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Clean readings and quarantined rows as last published under ``root``."""
+    rows = sinks.published_table(spark, root, READINGS)
+    return cleaning.taken_readings(rows), cleaning.quarantined_readings(rows)
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean reading per site, channel and day, with rejected raw rows
-    set aside in a quarantine table."""
-    return ingest_readings_to(spark, data_dir, new_work_dir(spark, "ingest-readings"))
+    """One clean reading per site, channel and day, with rejected raw rows set aside.
+    The table stands under one name in the shared folder; a new run replaces it."""
+    return ingest_readings_to(spark, data_dir, sinks.sub(shared_dir(spark), "ingested-readings"))
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.config import DEFAULTS
 from gridcast.operators import registry
-from gridcast.session import new_work_dir
+from gridcast.session import new_work_dir, shared_dir
 from gridcast.sources import cleaning, sinks, tables
 
 
@@ -25,25 +25,30 @@ def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.load_models(served_models(spark, data_dir))
 
 
-def save_models_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the current registry as tables under ``out_dir``: models
-    partitioned by horizon, metrics, importances and run metadata. Returns
-    the models table as read back."""
+def save_models_to(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Publish the current registry under ``root`` as the tables of a new run: models
+    partitioned by horizon, metrics, importances and run metadata. Returns the models
+    as read back; ``saved_models`` restores those of any run."""
     current = current_models(spark, data_dir)
     models = registry.models_table(current)
-    models_path = sinks.sub(out_dir, "models")
-    sinks.write_table(models, models_path, partition_by=["horizon"])
-    sinks.write_table(registry.metrics_by_channel(current), sinks.sub(out_dir, "metrics"))
-    sinks.write_table(
-        registry.importance_table(current), sinks.sub(out_dir, "importances")
-    )
-    sinks.write_table(registry.run_metadata(current), sinks.sub(out_dir, "run_metadata"))
-    return sinks.read_back(spark, models_path, models)
+
+    def write(folder: str) -> None:
+        sinks.write_table(models, sinks.sub(folder, "models"), partition_by=["horizon"])
+        sinks.write_table(registry.metrics_by_channel(current), sinks.sub(folder, "metrics"))
+        sinks.write_table(registry.importance_table(current), sinks.sub(folder, "importances"))
+        sinks.write_table(registry.run_metadata(current), sinks.sub(folder, "run_metadata"))
+
+    return sinks.read_back(spark, sinks.sub(sinks.publish(spark, root, write), "models"), models)
+
+
+def saved_models(spark: SparkSession, root: str, runs_back: int = 0) -> DataFrame:
+    """The models that the last run saved under ``root``, or an earlier one."""
+    return sinks.published_table(spark, root, "models", runs_back).select(*registry.MODEL_TABLE_COLUMNS)
 
 
 def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current registry as tables, readable back unchanged."""
-    return save_models_to(spark, data_dir, new_work_dir(spark, "saved-models"))
+    return save_models_to(spark, data_dir, sinks.sub(shared_dir(spark), "saved-models"))
 
 
 def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

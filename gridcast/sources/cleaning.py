@@ -63,35 +63,36 @@ def clean_readings(raw: DataFrame, by: list[str] = SERIES_KEY) -> DataFrame:
     return latest_per_key(clustered_readings(raw, by))
 
 
-def quarantine_readings(raw: DataFrame) -> DataFrame:
-    """Raw rows the clean table does not take as they are, one per distinct
-    raw row, with the first reason that applies and how many copies it has."""
-    rows = clustered_readings(raw)
-    distinct_rows = rows.groupBy("site_id", "raw_channel", "channel", "day", "wh", "received_at", "source").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-    latest = F.max("received_at").over(Window.partitionBy(*READING_KEY))
+def sorted_out_readings(raw: DataFrame) -> DataFrame:
+    """Every distinct raw row with how many ``copies`` it has, whether it is the one
+    ``taken`` for its (site_id, channel, day), and the first ``reason``, if any, for
+    which it is not taken as it is. One shuffle, by series."""
+    rows = clustered_readings(raw).withColumn("wh", nan_to_null("wh"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    latest = Window.partitionBy(*READING_KEY).orderBy(*(F.desc_nulls_last(c) for c in ("received_at", "raw_channel", "wh", "source")))
     reason = (
-        F.when(F.col("received_at") < F.col("latest_at"), "superseded")
-        .when(F.col("wh").isNull() | F.isnan("wh"), "missing_value")
+        F.when(F.col("received_at") < F.first("received_at").over(latest), "superseded")
+        .when(F.col("wh").isNull(), "missing_value")
         .when(F.col("wh") < 0, "negative_value")
         .when(F.col("copies") > 1, "repeated")
     )
-    return (
-        distinct_rows.withColumn("latest_at", latest)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            "site_id",
-            "raw_channel",
-            "channel",
-            "day",
-            "received_at",
-            nan_to_null("wh").alias("wh"),
-            "reason",
-            F.col("copies").cast("bigint").alias("copies"),
-        )
-    )
+    return counted.select("*", (F.row_number().over(latest) == 1).alias("taken"), reason.alias("reason"))
+
+
+def taken_readings(sorted_out: DataFrame) -> DataFrame:
+    """The clean readings among sorted out rows, as ``clean_readings`` gives them."""
+    return sorted_out.where(F.col("taken").cast("boolean")).select(*READING_KEY, clean_value(F.col("wh")).alias("wh"), "received_at", "source")
+
+
+def quarantined_readings(sorted_out: DataFrame) -> DataFrame:
+    """The rows that the clean table does not take as they are, each with its reason."""
+    return sorted_out.where("reason is not null").select("site_id", "raw_channel", "channel", "day", "received_at", "wh", "reason", "copies")
+
+
+def quarantine_readings(raw: DataFrame) -> DataFrame:
+    """Raw rows the clean table does not take as they are, one per distinct
+    raw row, with the first reason that applies and how many copies it has."""
+    return quarantined_readings(sorted_out_readings(raw))
 
 
 def clean_weather(raw: DataFrame) -> DataFrame:

@@ -131,8 +131,7 @@ def test_drop_incomplete_removes_gap_days_for_every_channel(spark):
     raw = raw_readings(spark, rows)
     clean = cleaning.clean_readings(raw)
     weather = spark.createDataFrame([(1, D0 + dt.timedelta(i), 10.0) for i in range(60)], schemas.SITE_WEATHER)
-    feats = training.feature_rows(clean, weather)
-    kept = training.drop_incomplete(feats).select("channel", "day").collect()
+    kept = training.drop_incomplete(clean, weather).select("channel", "day").collect()
     days = {(r.channel, r.day) for r in kept}
     gap_day = D0 + dt.timedelta(40)
     assert ("aggregate", gap_day) not in days
