@@ -1,55 +1,95 @@
 """Removal of passages that occur in several places of a corpus.
 
-A passage consists of whole lines. Short runs of lines are compared by 128 bits of
-hashes, from every line on, so a passage is found whatever stands around it. The
-first occurrence stays. Only DataFrame operations are used."""
+A passage consists of whole lines. A rolling minimum over the hashes of lines chooses
+where chunks begin, so the same lines are cut alike whatever stands around them. A chunk
+runs on until it has most of the words that a passage needs; every repeated passage
+holds a whole one. Chunks with the hash of an earlier one are compared with it line by
+line, by their bytes, and extended as far as the lines around them agree as well. Only
+DataFrame operations are used."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.quality import let
 from gridcast.session import shared_dir
 
+WORDS = r"[^ \t-\r]+"
 
-def spans(docs: DataFrame, doc_id: str, text: str, min_words: int) -> DataFrame:
-    """``id``, ``version``, ``start`` and ``end`` of short runs of lines with at least
-    ``min_words`` words, and two hashes of their lines. Lines without words don't count.
 
-    From each line on, the shortest such run is taken, and up to each line as well.
-    Together these cover every longer run, and lie within it."""
-    given = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(F.split(F.col(text), "\n")).alias("at", "line"))
-    words = F.regexp_count("line", F.lit(r"[^ \t-\r]+")).cast("long").alias("words")
-    marks = F.xxhash64("line").alias("mark"), F.xxhash64(F.lit(1), "line").alias("check")
+def chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    """``mark`` (the hash), ``id``, ``version`` and ``row`` of every chunk; rows number
+    the lines with words.
+
+    A line begins a chunk where it has the least hash of all lines that begin within a
+    third of ``min_words`` words from some line on. So each run of ``min_words`` words
+    has such a line in its first third, and the rest of it holds the chunk."""
+    reach = min_words // 3
+    lines = docs.select("id", "version", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    words = F.regexp_count("line", F.lit(WORDS)).cast("long").alias("words")
     own = Window.partitionBy("id", "version")
     placed = (
-        given.select("id", "version", "at", words, *marks)
+        lines.select("id", "version", "at", words, F.xxhash64("line").alias("mark"))
         .where("words > 0")
         .repartition("id", "version")
         .distinct()
-        .withColumn("through", F.sum("words").over(own.orderBy("at")))
-        .withColumn("before", F.col("through") - F.col("words"))
+        .withColumn("before", F.sum("words").over(own.orderBy("at")) - F.col("words"))
+        .withColumn("row", F.row_number().over(own.orderBy("at")) - 1)
     )
+    ahead, chunk = (own.orderBy("before").rangeBetween(0, length - 1) for length in (reach, min_words - reach + 1))
+    # The least hash from each line on; its line is chosen if any line up to there says so.
+    least = F.min(F.struct("mark", "row")).over(ahead)["row"].alias("least")
+    whole = F.sum("words").over(chunk) > min_words - reach
+    cut = placed.select("id", "version", "row", "before", least, whole.alias("whole"), F.xxhash64(F.collect_list("mark").over(chunk)).alias("mark"))
+    behind = own.orderBy("before").rangeBetween(1 - reach, 0)
+    chosen = F.array_contains(F.collect_set("least").over(behind), F.col("row"))
+    return cut.withColumn("chosen", chosen).where("chosen and whole").select("mark", "id", "version", "row")
 
-    def span(frame: WindowSpec) -> Column:
-        return F.struct(
-            F.min("at").over(frame).alias("start"),
-            F.max("at").over(frame).alias("end"),
-            F.sum("words").over(frame).alias("total"),
-            F.xxhash64(F.collect_list("mark").over(frame)).alias("mark"),
-            F.xxhash64(F.lit(1), F.collect_list("check").over(frame)).alias("check"),
-        )
-
-    onward = span(own.orderBy("before").rangeBetween(0, min_words - 1))
-    back = span(own.orderBy("through").rangeBetween(1 - min_words, 0))
-    both = placed.select("id", "version", "words", onward.alias("onward"), back.alias("back"))
-    # Any other run back is also the run onward from its first line.
-    found = F.array(
-        F.when(F.col("onward.total") >= min_words, F.col("onward")),
-        F.when(F.col("back.total") - F.col("words") >= min_words, F.col("back")),
-    )
-    return both.select("id", "version", F.inline(F.array_compact(found))).drop("total")
+
+def agreeing(lines: Column, earlier: Column, row: Column, first: Column, step: int, most: Column) -> Column:
+    """How many lines are the same from ``row`` and ``first`` on, up to ``most``."""
+    places = F.when(most > 0, F.sequence(F.lit(0), most - 1)).otherwise(F.array().cast("array<int>"))
+    same = F.transform(places, lambda i: lines[row + step * i]["line"] == earlier[first + step * i]["line"])
+    end = F.array_position(same, F.lit(False)).cast("int")
+    return F.when(end == 0, F.size(same)).otherwise(end - 1)
+
+
+def repeated_stretch(match: Column, lines: Column, earlier: Column, min_words: int) -> Column:
+    """First and last line of what stands around a matching chunk in both texts; null
+    for less than ``min_words`` words. The chunks before and after see to the rest."""
+    row, first = match["row"], match["first_row"]
+    onward = agreeing(lines, earlier, row, first, 1, F.least(F.size(lines) - row, F.size(earlier) - first, F.lit(2 * min_words)))
+    back = agreeing(lines, earlier, row - 1, first - 1, -1, F.least(row, first, F.lit(min_words)))
+
+    def stretch(span: Column) -> Column:
+        held = F.slice(lines, row - span["back"] + 1, span["back"] + span["onward"])
+        total = F.aggregate(held, F.lit(0), lambda words, line: words + line["words"])
+        return F.when((span["onward"] > 0) & (total >= min_words), F.struct(held[0]["at"].alias("start"), F.element_at(held, -1)["at"].alias("end")))
+
+    return let(F.struct(back.alias("back"), onward.alias("onward")), stretch)
+
+
+def repeated_stretches(docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """``id``, ``version``, ``start`` and ``end`` (lines) of what stands earlier too."""
+    place = F.struct("id", "version", "row")
+    first = found.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
+    later = found.join(first, "mark").where((place > F.col("first")) & F.col("id").isNotNull())
+    matches = later.groupBy("id", "version", F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version"))
+    matches = matches.agg(F.collect_set(F.struct("row", F.col("first.row").alias("first_row"))).alias("matches"))
+
+    texts = docs.select("id", "version", "text").dropDuplicates(["id", "version"])
+    earlier = texts.select(F.col("id").alias("first_id"), F.col("version").alias("first_version"), F.col("text").alias("first_text"))
+    same = matches["first_id"].eqNullSafe(earlier["first_id"]) & (matches["first_version"] == earlier["first_version"])
+    pairs = matches.join(earlier, same).select("id", "version", "matches", "first_text").join(texts, ["id", "version"])
+
+    def with_words(text: str) -> Column:
+        numbered = F.transform(F.split(text, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at"), F.regexp_count(line, F.lit(WORDS)).alias("words")))
+        return F.filter(numbered, lambda line: line["words"] > 0)
+
+    both = F.struct(with_words("text").alias("lines"), with_words("first_text").alias("earlier"))
+    spans = let(both, lambda of: F.transform("matches", lambda match: repeated_stretch(match, of["lines"], of["earlier"], min_words)))
+    return pairs.select("id", "version", F.inline(F.array_distinct(F.array_compact(spans))))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -62,16 +102,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     breaks that joined them. Null and empty texts stay as they are. Equal rows count
     as one text and come out alike; rows without an id keep their text."""
     shared_dir(docs.sparkSession)
-    runs = spans(docs, doc_id, text, min_words).checkpoint()
-    place = F.struct("id", "version", "start", "end")
-    first = runs.groupBy("mark", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    later = runs.join(first, ["mark", "check"]).where(place > F.col("first"))
+    given = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    found = chunks(given, min_words).checkpoint()
+    later = repeated_stretches(given, found, min_words)
 
     order = Window.partitionBy("id", "version").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     stretches = (
-        later.where("id is not null")
-        .select("id", "version", "start", "end", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int").alias("opens"))
+        later.select("id", "version", "start", "end", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int").alias("opens"))
         .withColumn("stretch", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("id", "version", "stretch")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))

@@ -132,6 +132,30 @@ def test_repeated_passages_of_short_lines_go_whatever_surrounds_them(spark):
     assert {i: row.text for i, row in found.items()} == wanted
 
 
+def test_equal_hashes_of_other_lines_remove_nothing(spark, monkeypatch):
+    # Every chunk is given the same hash: only equal bytes may go.
+    cut = line_dedup.chunks
+    monkeypatch.setattr(line_dedup, "chunks", lambda *given: cut(*given).withColumn("mark", F.lit(1)))
+    rows = [(1, f"{prose(30, 60)}\n{prose(31, 60)}"), (2, f"{prose(32, 60)}\n{prose(33, 60)}"), (3, prose(30, 60))]
+    found = by_id(line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].text for i in (1, 2, 3)] == [rows[0][1], rows[1][1], ""]
+
+
+def test_all_repeated_passages_go_and_nothing_else(spark):
+    pick = random.Random(9)
+    passages = [[prose(7000 + 50 * p + k, pick.choice([1, 4, 12, 30, 60])) for k in range(40)] for p in range(30)]
+    for i, lines in enumerate(passages):  # just enough lines for 50 words
+        count = next(n for n in range(1, 41) if sum(len(line.split()) for line in lines[:n]) >= 50)
+        passages[i] = lines[:count]
+    rows, wanted = [], {}
+    for i in range(90):
+        before, after = ([prose(20_000 + 20 * i + 10 * side + k, pick.choice([1, 8, 49])) for k in range(pick.randrange(1, 9))] for side in (0, 1))
+        rows.append((i, "\n".join([*before, *passages[i % 30], *after])))
+        wanted[i] = "\n".join([*before, *after]) if i >= 30 else rows[-1][1]
+    found = by_id(line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: row.text for i, row in found.items()} == wanted
+
+
 def test_elias_fano_reads_and_searches():
     values = np.sort(np.random.default_rng(0).integers(0, 2**50, 3000, dtype=np.uint64))
     coded = EliasFano(encode(values, "v"), "v")
