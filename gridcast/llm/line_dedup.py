@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.quality import let
-from gridcast.session import shared_dir
+from gridcast.session import new_work_dir, shared_dir
 
 WORDS = r"[^ \t-\r]+"
 
@@ -70,18 +70,26 @@ def repeated_stretch(match: Column, lines: Column, earlier: Column, min_words: i
     return let(F.struct(back.alias("back"), onward.alias("onward")), stretch)
 
 
+def stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` from files, whose size tells whether a join may broadcast it."""
+    path = new_work_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def repeated_stretches(docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     """``id``, ``version``, ``start`` and ``end`` (lines) of what stands earlier too."""
     place = F.struct("id", "version", "row")
     first = found.groupBy("mark").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
     later = found.join(first, "mark").where((place > F.col("first")) & F.col("id").isNotNull())
-    matches = later.groupBy("id", "version", F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version"))
-    matches = matches.agg(F.collect_set(F.struct("row", F.col("first.row").alias("first_row"))).alias("matches"))
+    matches = later.groupBy("id", "version", F.struct("first.id", "first.version").alias("source"))
+    matches = stored(matches.agg(F.collect_set(F.struct("row", F.col("first.row").alias("first_row"))).alias("matches")), "repeated-lines")
 
-    texts = docs.select("id", "version", "text").dropDuplicates(["id", "version"])
-    earlier = texts.select(F.col("id").alias("first_id"), F.col("version").alias("first_version"), F.col("text").alias("first_text"))
-    same = matches["first_id"].eqNullSafe(earlier["first_id"]) & (matches["first_version"] == earlier["first_version"])
-    pairs = matches.join(earlier, same).select("id", "version", "matches", "first_text").join(texts, ["id", "version"])
+    # Only texts that take part in a match travel.
+    texts = docs.join(matches, ["id", "version"]).dropDuplicates(["id", "version", "source"])
+    earlier = docs.select(F.struct("id", "version").alias("source"), F.col("text").alias("first_text"))
+    earlier = earlier.join(matches.select("source").distinct(), "source", "left_semi").dropDuplicates(["source"])
+    pairs = texts.join(earlier, "source")
 
     def with_words(text: str) -> Column:
         numbered = F.transform(F.split(text, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at"), F.regexp_count(line, F.lit(WORDS)).alias("words")))
@@ -114,7 +122,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .groupBy("id", "version", "stretch")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    removed = stretches.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone"))
+    removed = stored(stretches.groupBy("id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone")), "repeated-stretches")
 
     def without(lines: Column, gone: Column) -> Column:
         def kept(stretch: Column, i: Column) -> Column:
