@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from gridcast.llm.lexicon import compile_lexicon, look_up
 from gridcast.llm.mapped import map_arrays, save_arrays
 from gridcast.llm.words import in_batches, pieces, prefix_hashes, span_hashes, text_buffers, word_spans
+from gridcast.session import shared_dir
 
 #: How byte-level tokenizers without a pattern of their own cut texts.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -193,8 +194,11 @@ def encoder(path: str, lexicon: str | None = None) -> Encoder:
 
 
 def build_lexicon(texts: DataFrame, tokenizer: str, folder: str, size: int = 50_000, text: str = "text") -> str:
-    """Compile the ``size`` most frequent words of all texts (ties by spelling)
-    with their ids and return the lexicon's address under ``folder``."""
+    """Compile the most frequent words of all texts, ``size`` at most, with their ids and
+    return the lexicon's address under ``folder``. Words of about equal frequency (within
+    a sixteenth of a doubling) are in it together or not at all. Other words are merged
+    when they are met, so the ids never depend on what is in it."""
+    shared_dir(texts.sparkSession)
 
     def rows(counts: Counter) -> pa.RecordBatch:
         return pa.record_batch({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
@@ -215,7 +219,12 @@ def build_lexicon(texts: DataFrame, tokenizer: str, folder: str, size: int = 50_
         yield rows(counts)
 
     counted = in_batches(texts).select(F.col(text).cast("string").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = [row.word for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    # Only as many words as the lexicon takes reach the driver.
+    ranked = counted.where("n > 1").withColumn("level", F.floor(16 * F.log2("n"))).checkpoint()
+    levels = sorted(ranked.groupBy("level").count().collect(), reverse=True)
+    total = np.cumsum([row["count"] for row in levels])
+    taken = [row.level for row in levels][: int(np.searchsorted(total, size, "right"))]
+    frequent = [row.word for row in ranked.where(F.col("level") >= min(taken)).select("word").collect()] if taken else []
     encode = Encoder(tokenizer)
     words = {w.encode(): np.frombuffer(encode.merge(w), np.uint32).tolist() for w in frequent if w not in encode.special}
     return save_arrays(folder, compile_lexicon(words))

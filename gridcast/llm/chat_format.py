@@ -9,7 +9,9 @@ everything can be read back."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.quality import let
@@ -25,66 +27,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _merged(turns: Column) -> Column:
-    """Blocks (role, texts) of neighbouring turns with equal roles."""
-    starts = F.filter(F.sequence(F.lit(0), F.size(turns) - 1), lambda i: (i == 0) | (F.get(turns, i - 1)["role"] != F.get(turns, i)["role"]))
-    return let(
-        starts,
-        lambda s: F.transform(
-            s,
-            lambda start, i: let(
-                F.slice(turns, start + 1, F.coalesce(F.get(s, i + 1), F.size(turns)) - start),
-                lambda block: F.struct(block[0]["role"].alias("role"), F.transform(block, lambda t: t["text"]).alias("texts")),
-            ),
-        ),
-    )
-
-
-def _with_mask(blocks: Column, learned: str) -> Column:
-    """The formatted text, and where in it the texts of role ``learned`` stand."""
-
-    def add(state: Column, block: Column) -> Column:
-        head = F.concat(F.lit(TURN), block["role"], F.lit(TEXT))
-        start = state["at"] + F.length(head)
-        lengths = F.transform(block["texts"], F.length)
-        spans = F.transform(
-            lengths,
-            lambda size, i: F.struct(
-                (start + F.aggregate(F.slice(lengths, 1, i), i * len(NEXT), lambda a, b: a + b)).alias("start"), size.alias("length")
-            ),
-        )
-        body = F.concat(head, F.array_join(block["texts"], NEXT), F.lit(END))
-        return F.struct(
-            F.concat(state["parts"], F.array(body)).alias("parts"),
-            (state["at"] + F.length(body)).alias("at"),
-            F.when(block["role"] == learned, F.concat(state["spans"], spans)).otherwise(state["spans"]).alias("spans"),
-        )
-
-    empty = F.struct(
-        F.array().cast("array<string>").alias("parts"),
-        F.lit(0).alias("at"),
-        F.array().cast("array<struct<start:int,length:int>>").alias("spans"),
-    )
-    return F.aggregate(
-        blocks, empty, add, lambda state: F.struct(F.array_join(state["parts"], "").alias("formatted"), state["spans"].alias("loss_spans"))
-    )
-
-
 def format_conversations(turns: DataFrame, learned: str = "assistant") -> DataFrame:
-    """Per conv_id the ``formatted`` text and ``loss_spans``, the places (start
-    from 0 and length, in characters) of the texts to learn from.
+    """Per conv_id the ``formatted`` text and ``loss_spans``, the places of the texts to
+    learn from: ``start`` (from 0) and ``length`` in characters, ``first_byte`` and
+    ``bytes`` in its UTF-8 form.
 
     Takes conv_id, turn, role and text. Turns are in order of turn, and of role
     and text where that repeats; repeated rows stay. Null roles and texts are
-    empty. Rows with a null conv_id are one conversation."""
-    turn = F.struct(
-        "turn",
-        escape(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
-        escape(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
+    empty. Rows with a null conv_id are one conversation.
+
+    A window joins each turn to the one before and adds up the lengths, so the time
+    grows with a conversation's length only."""
+    given = turns.select("conv_id", "turn", *(escape(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in ("role", "text")))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    before = F.lag("role").over(order)
+    opened = F.concat(F.when(before.isNull(), "").otherwise(END), F.lit(TURN), F.col("role"), F.lit(TEXT))
+    joined = given.withColumn("head", F.when(before == F.col("role"), NEXT).otherwise(opened)).withColumn("place", F.row_number().over(order))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+
+    def reached(length: Callable[[str], Column]) -> Column:
+        return F.sum(length("head") + length("text")).over(so_far) - length("text")
+
+    sizes = {"start": reached(F.length), "length": F.length("text"), "first_byte": reached(F.octet_length), "bytes": F.octet_length("text")}
+    span = F.when(F.col("role") == escape(F.lit(learned)), F.struct(*(size.cast("int").alias(name) for name, size in sizes.items())))
+    parts = joined.select("conv_id", F.struct("place", F.concat("head", "text").alias("part"), span.alias("span")).alias("turn"))
+    gathered = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return gathered.select(
+        "conv_id", F.concat(F.array_join("turns.part", ""), F.lit(END)).alias("formatted"), F.array_compact("turns.span").alias("loss_spans")
     )
-    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    formatted = let(F.col("turns"), lambda t: let(_merged(t), lambda blocks: _with_mask(blocks, escape(F.lit(learned)))))
-    return gathered.select("conv_id", formatted.alias("formatted")).select("conv_id", "formatted.*")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -103,4 +73,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, as it was before."""
-    return F.array_join(F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"]))), "")
+
+    def cut(data: Column) -> Column:
+        return F.transform(spans, lambda s: unescape(F.decode(F.substring(data, s["first_byte"] + 1, s["bytes"]), "UTF-8")))
+
+    return F.array_join(let(formatted.cast("binary"), cut), "")

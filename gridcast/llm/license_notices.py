@@ -6,6 +6,7 @@ around its hits does the regex library match with bounded errors."""
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,31 +81,47 @@ class Scanner:
         return found
 
     def notices_in(self, text: str) -> list[tuple[int, int, int, str, float]]:
-        """Notice number, start, end, label and similarity of every match."""
-        windows: dict[int, list[list[int]]] = {}
+        """Notice number, start, end, label and similarity of every match. Of matches of
+        one notice that overlap, the most similar stays.
+
+        Each seed has a window of its own, about as long as the notice, so the time
+        grows with the text and its seeds."""
+        found: dict[int, set[tuple[float, int, int]]] = {}
+        searched: dict[int, int] = {}
         for end, (size, places) in self.seeds.iter(text) if self.notices else ():
             for number, start in places:
-                notice = self.notices[number][0]
+                notice, pattern = self.notices[number]
                 begin = max(0, end + 1 - size - start - notice.edits)
-                stop = begin + len(notice.words) + 2 * notice.edits + 1
-                spans = windows.setdefault(number, [])
-                if spans and begin <= spans[-1][1]:
-                    spans[-1][1] = max(stop, spans[-1][1])
-                else:
-                    spans.append([begin, stop])
-        found = set()
-        for number, spans in windows.items():
-            notice, pattern = self.notices[number]
-            for begin, stop in spans:
-                # The best match comes first, so others may stand before and after it.
-                left = [(begin, min(stop, len(text)))]
-                while left:
-                    begin, stop = left.pop()
-                    if stop - begin >= len(notice.words) - notice.edits and (match := pattern.search(text, begin, stop)):
-                        score = 1 - sum(match.fuzzy_counts) / len(notice.words)
-                        found.add((number, match.start(), match.end(), notice.label, score))
-                        left += [(begin, match.start()), (match.end(), stop)]
-        return sorted(found)
+                stop = min(len(text), begin + len(notice.words) + 2 * notice.edits + 1)
+                if stop - begin < len(notice.words) - notice.edits or searched.get(number) == begin:
+                    continue
+                searched[number] = begin
+                if match := pattern.search(text, begin, stop):
+                    found.setdefault(number, set()).add((1 - sum(match.fuzzy_counts) / len(notice.words), match.start(), match.end()))
+        kept = []
+        for number, matches in found.items():
+            taken = SortedSpans()
+            for score, start, end in sorted(matches, key=lambda m: (-m[0], m[1])):
+                if taken.add(start, end):
+                    kept.append((number, start, end, self.notices[number][0].label, score))
+        return sorted(kept)
+
+
+class SortedSpans:
+    """Spans that don't overlap."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Take the span in unless it overlaps one that is there."""
+        at = bisect(self.starts, start)
+        if (at and self.ends[at - 1] > start) or (at < len(self.starts) and self.starts[at] < end):
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
 
 
 def find_notices(
@@ -128,12 +145,11 @@ def find_notices(
                 exact = [(at, label, spelled, 1.0, True) for at, label, spelled in scanner.phrases_in(plain)]
                 close = [(at, label, plain[at:end], score, False) for _, at, end, label, score in scanner.notices_in(plain)]
                 counts.append(len(words))
-                found.append(
-                    [
-                        {"label": label, "first_word": plain.count(" ", 0, at), "words": spelled, "score": score, "phrase": phrase}
-                        for at, label, spelled, score, phrase in sorted(exact + close)
-                    ]
-                )
+                number = last = 0
+                found.append([])
+                for at, label, spelled, score, phrase in sorted(exact + close):
+                    number, last = number + plain.count(" ", last, at), at
+                    found[-1].append({"label": label, "first_word": number, "words": spelled, "score": score, "phrase": phrase})
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(counts, pa.int64()), "found": pa.array(found, PLACES)})
 
     given = in_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))

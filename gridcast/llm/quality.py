@@ -25,7 +25,7 @@ STOP_WORDS = (
 ).split()
 
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ RULES = (
     Rule("mean_word_length", least=2, most=14),
     Rule("symbol_ratio", most=0.1),
     Rule("stop_word_ratio", least=0.06),
-    Rule("duplicate_line_ratio", most=0.1),
+    Rule("duplicate_line_ratio", most=0.3),
 )
 
 
@@ -104,6 +104,7 @@ def measures(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(body, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+            F.size(lines).cast("long").alias("n_lines"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_window_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
@@ -120,7 +121,7 @@ def ratios(m: Column) -> dict[str, Column]:
         "mean_word_length": m["word_chars"] / words,
         "symbol_ratio": m["n_symbols"] / words,
         "stop_word_ratio": m["n_stop_words"] / words,
-        "duplicate_line_ratio": m["n_dup_lines"] / words,
+        "duplicate_line_ratio": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
         "repeat_word_ratio": m["n_repeat_words"] / words,
     }
 

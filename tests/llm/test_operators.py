@@ -50,7 +50,7 @@ def test_quality_counts_and_rules(docs):
 
 
 def test_quality_has_no_upper_length(spark):
-    counts = {"n_words": 3_000_000, "word_chars": 15_000_000, "n_symbols": 0, "n_dup_lines": 0, "n_repeat_words": 0, "n_stop_words": 900_000}
+    counts = {"n_words": 3_000_000, "word_chars": 15_000_000, "n_symbols": 0, "n_lines": 0, "n_dup_lines": 0, "n_repeat_words": 0, "n_stop_words": 900_000}
     row = spark.range(1).select(F.struct(*(F.lit(n).alias(name) for name, n in counts.items())).alias("m"))
     assert row.select(quality.broken_rules(F.col("m")).alias("broken")).first().broken == []
 
