@@ -16,20 +16,24 @@ from gridcast.sources.tables import table_path
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality.assess(docs).where("quality.kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return quality.assess(rows).where("quality.kept").select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing left go."""
-    cleaned = line_dedup.remove_repeats(docs)
-    left = cleaned.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    rows = docs.select(F.struct(*others).alias("row"), "doc_id", "text")
+    cleaned = line_dedup.remove_repeats(rows)
+    left = cleaned.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"[^ \t-\r]")).select("doc_id", "text", "row.*")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row of those that
-    repeat an id and text. Rows without an id all stay."""
-    marked = near_duplicates.near_duplicates(docs).where("doc_id is not null")
+    """One document of each group that pairs of neighbouring words link at 80% overlap,
+    which copies with up to about one word in twenty changed reach, and one row of
+    those that repeat an id and text. Rows without an id all stay."""
+    marked = near_duplicates.near_duplicates(docs, words=2, percent=80).where("doc_id is not null")
     kept = marked.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept")).where("kept").checkpoint()
     single = docs.join(kept.where("rows = 1"), "doc_id", "left_semi")
     repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
