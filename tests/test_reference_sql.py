@@ -19,6 +19,8 @@ from gridcast.plans import (
     registry_sql,
     requests,
     requests_sql,
+    review,
+    review_sql,
     streams,
     streams_sql,
 )
@@ -129,6 +131,8 @@ CASES = {
     "load_shift_savings": (advice.load_shift_savings, advice_sql.LOAD_SHIFT_SAVINGS_SQL, ["site_id", "channel"]),
     "forecast_backtest": (advice.forecast_backtest, advice_sql.FORECAST_BACKTEST_SQL, ["site_id", "channel", "horizon"]),
     "forecast_cost": (advice.forecast_cost, advice_sql.FORECAST_COST_SQL, ["site_id", "channel", "day"]),
+    "peer_comparison": (review.peer_comparison, review_sql.PEER_COMPARISON_SQL, ["site_id", "channel", "month"]),
+    "retraining_review": (review.retraining_review, review_sql.RETRAINING_REVIEW_SQL, ["site_id", "channel", "horizon"]),
     "reconcile_meters": (advice.reconcile_meters, advice_sql.RECONCILE_METERS_SQL, ["site_id", "channel", "day"]),
     "stream_readings_upsert": (
         streams.stream_readings_upsert,
