@@ -16,6 +16,8 @@ from gridcast.llm.quality import let
 from gridcast.session import new_work_dir, shared_dir
 
 WORDS = r"[^ \t-\r]+"
+#: Cells of 64 bits in the filter that picks texts by their key: two megabytes at most.
+CELLS = 1 << 17
 
 
 def chunks(docs: DataFrame, min_words: int) -> DataFrame:
@@ -71,12 +73,28 @@ def repeated_stretch(match: Column, lines: Column, earlier: Column, min_words: i
 
 
 def stored(table: DataFrame, label: str) -> DataFrame:
-    """``table`` from files, whose size tells whether a join may broadcast it."""
+    """``table`` from files, for the several joins that read it."""
     path = new_work_dir(table.sparkSession, label)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
+def picked(rows: DataFrame, key: list[Column], keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``key`` is in ``keys``, and some others (``left_anti``: the rest).
+
+    Each key sets one bit of a filter that has the same size for any number of keys, so
+    it can be broadcast; only texts that pass need to travel for the exact join."""
+
+    def place(columns: list[Column]) -> tuple[Column, Column]:
+        mark = F.xxhash64(*columns)
+        return F.pmod(mark, F.lit(CELLS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(mark, 58).cast("int"))
+
+    cell, bit = place([keys[name] for name in keys.columns])
+    cells = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    cell, bit = place(key)
+    return rows.join(F.broadcast(cells), (cell == cells["cell"]) & (cells["bits"].bitwiseAND(bit) != 0), how)
+
+
 def repeated_stretches(docs: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
     """``id``, ``version``, ``start`` and ``end`` (lines) of what stands earlier too."""
     place = F.struct("id", "version", "row")
@@ -86,9 +104,10 @@ def repeated_stretches(docs: DataFrame, found: DataFrame, min_words: int) -> Dat
     matches = stored(matches.agg(F.collect_set(F.struct("row", F.col("first.row").alias("first_row"))).alias("matches")), "repeated-lines")
 
     # Only texts that take part in a match travel.
-    texts = docs.join(matches, ["id", "version"]).dropDuplicates(["id", "version", "source"])
-    earlier = docs.select(F.struct("id", "version").alias("source"), F.col("text").alias("first_text"))
-    earlier = earlier.join(matches.select("source").distinct(), "source", "left_semi").dropDuplicates(["source"])
+    key = [docs["id"], docs["version"]]
+    texts = picked(docs, key, matches.select("id", "version")).join(matches.hint("merge"), ["id", "version"]).dropDuplicates(["id", "version", "source"])
+    earlier = picked(docs, key, matches.select("source.id", "source.version")).select(F.struct("id", "version").alias("source"), F.col("text").alias("first_text"))
+    earlier = earlier.join(matches.select("source").distinct().hint("merge"), "source", "left_semi").dropDuplicates(["source"])
     pairs = texts.join(earlier, "source")
 
     def with_words(text: str) -> Column:
@@ -132,13 +151,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         rest = F.struct(F.size(lines).alias("start"), F.size(lines).alias("end"))
         return F.array_join(F.flatten(F.transform(F.array_append(gone, rest), kept)), "\n")
 
-    left = docs.withColumn("removed_chunks", F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")))
-    key = F.col("removed_chunks")
-    joined = left.join(removed, (key["id"] == removed["id"]) & (key["version"] == removed["version"]), "left")
+    given = docs.withColumn("removed_chunks", F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")))
+    key, keys = given["removed_chunks"], removed.select("id", "version")
+    left = picked(given, [key["id"], key["version"]], keys)
+    lost = removed.toDF("lost_id", "lost_version", "gone")
+    same = (left["removed_chunks"]["id"] == lost["lost_id"]) & (left["removed_chunks"]["version"] == lost["lost_version"])
+    joined = left.join(lost.hint("merge"), same, "left")
     others = [left[name] for name in docs.columns if name not in (text, "removed_chunks")]
-    result = joined.select(
+    changed = joined.select(
         *others,
-        F.when(removed["gone"].isNull(), left[text]).otherwise(let(F.split(left[text], "\n"), lambda lines: without(lines, removed["gone"]))).alias(text),
-        F.coalesce(F.size(removed["gone"]), F.lit(0)).alias("removed_chunks"),
+        F.when(lost["gone"].isNull(), left[text]).otherwise(let(F.split(left[text], "\n"), lambda lines: without(lines, lost["gone"]))).alias(text),
+        F.coalesce(F.size(lost["gone"]), F.lit(0)).alias("removed_chunks"),
     )
-    return result.select(*(name for name in docs.columns if name != "removed_chunks"), "removed_chunks")
+    names = [*(name for name in docs.columns if name != "removed_chunks"), "removed_chunks"]
+    whole = picked(given, [key["id"], key["version"]], keys, "left_anti").withColumn("removed_chunks", F.lit(0))
+    return changed.select(names).union(whole.select(names))
