@@ -4,11 +4,12 @@ issued forecasts were."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import ACTUAL_PRICE_INDICATOR, DEFAULTS, FORECAST_PRICE_INDICATOR, Settings
 from gridcast.functions.columns import day_of_week, nan_to_null, normalize_channel
+from gridcast.operators.asof import with_known
 from gridcast.operators.prices import daily_price_summary
 
 SERIES = ["site_id", "channel"]
@@ -75,77 +76,60 @@ def forecast_backtest(stored: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def _valid_at(moment: Column, version: str) -> Column:
-    """The version of a price was the known one at that moment."""
-    until = F.col(f"{version}.known_until")
-    return (F.col(f"{version}.known_from") <= moment) & (until.isNull() | (moment < until))
+#: What is added up of an indicator's day: its prices, how many they are, and how many
+#: of them are not zero.
+AMOUNTS = ["total", "prices", "nonzero"]
+#: The forecasts of one day are dealt over so many tasks.
+SPREAD = 64
 
 
-def daily_price_versions(elements: DataFrame) -> DataFrame:
-    """What was known of each indicator's day from one fetch to the next: the mean of
-    its prices, and sum and number of those other than zero."""
-    e = elements.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
-    fetches = e.select("indicator_id", "day", F.col("fetched_at").alias("known_from")).distinct()
-    latest = (
-        fetches.join(e, ["indicator_id", "day"])
-        .where("fetched_at <= known_from")
-        .groupBy("indicator_id", "day", "known_from", "ts")
-        .agg(F.max(F.struct("fetched_at", "payload_id", "value"))["value"].alias("value"))
+def price_changes(elements: DataFrame) -> DataFrame:
+    """By how much each fetch changed the amounts of an indicator's day. A price takes
+    the place of the one fetched before it for the same hour."""
+    fetches = Window.partitionBy("indicator_id", "ts").orderBy("fetched_at", "payload_id", "value")
+    exact = F.col("value").try_cast("decimal(28,12)")  # adds up alike in any order
+    amounts = [exact, exact.isNotNull().cast("int"), F.coalesce(exact != 0, F.lit(False)).cast("int")]
+    hours = elements.where(F.col("ts").isNotNull()).select(
+        "indicator_id", "ts", "fetched_at", "payload_id", "value", *(a.alias(name) for name, a in zip(AMOUNTS, amounts))
     )
-    other = F.when(F.col("value") != 0, F.col("value"))
-    versions = latest.groupBy("indicator_id", "day", "known_from").agg(
-        F.avg("value").alias("mean"), F.sum(other).alias("total"), F.count(other).alias("n")
-    )
-    following = F.lead("known_from").over(Window.partitionBy("indicator_id", "day").orderBy("known_from"))
-    return versions.withColumn("known_until", following)
-
-
-def recent_price_versions(versions: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    """Mean actual price of the days before ``today``, as known from one fetch to the next."""
-    past = versions.where(F.col("indicator_id") == ACTUAL_PRICE_INDICATOR).select(
-        F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", s.estimate_window_days))).alias("today"),
-        "known_from",
-        "known_until",
-        "total",
-        "n",
-    )
-    moments = past.select("today", F.col("known_from").alias("moment")).distinct()
-    means = (
-        moments.join(past.alias("past"), "today")
-        .where(_valid_at(F.col("moment"), "past"))
-        .groupBy("today", "moment")
-        .agg(F.try_divide(F.sum("total"), F.sum("n")).alias("mean"))
-        .withColumnRenamed("moment", "known_from")
-    )
-    return means.withColumn("known_until", F.lead("known_from").over(Window.partitionBy("today").orderBy("known_from")))
+    changes = (F.coalesce(a, F.lit(0)) - F.coalesce(F.lag(a).over(fetches), F.lit(0)) for a in AMOUNTS)
+    each = hours.select("indicator_id", F.to_date("ts").alias("day"), "fetched_at", *(c.alias(a) for c, a in zip(changes, AMOUNTS)))
+    return each.groupBy("indicator_id", "day", "fetched_at").agg(*(F.sum(a).alias(a) for a in AMOUNTS))
+
+
+def known_prices(changes: DataFrame, key: str) -> DataFrame:
+    """Mean price of each ``key`` as known from one fetch to the next, and the mean
+    without zeros."""
+    so_far = Window.partitionBy(key).orderBy("fetched_at")
+    sums = changes.groupBy(key, "fetched_at").agg(*(F.sum(a).alias(a) for a in AMOUNTS))
+    total, prices, nonzero = (F.sum(a).over(so_far) for a in AMOUNTS)
+    total = total.cast("double")
+    return sums.select(key, "fetched_at", F.try_divide(total, prices).alias("mean"), F.try_divide(total, nonzero).alias("nonzero_mean"))
 
 
 def forecast_cost(stored: DataFrame, elements: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Cost of each forecast day at the best price known when it was issued: the day's
     actual price, else its forecast price, else the mean of recent actual prices.
 
-    Price versions are as many as payloads fetched per day, whatever the number of
-    sites, so they are broadcast and the forecasts are shuffled once."""
+    Forecasts and fetches of a day are sorted together by time, so neither side is
+    broadcast or paired with all of the other."""
     newest = F.max_by(F.struct("issued_at", "wh"), F.struct("issued_at", "forecast_id"))
     counted = labelled_forecasts(stored).groupBy(*SERIES, "day").agg(newest.alias("f"))
-    counted = counted.select(*SERIES, "day", F.col("f.wh").alias("wh"), F.col("f.issued_at").alias("issued_at")).withColumn("today", F.to_date("issued_at"))
-
-    versions = daily_price_versions(elements)
-    tiers = {
-        "actual": (versions.where(F.col("indicator_id") == ACTUAL_PRICE_INDICATOR), "day"),
-        "ahead": (versions.where(F.col("indicator_id") == FORECAST_PRICE_INDICATOR), "day"),
-        "recent": (recent_price_versions(versions, s), "today"),
-    }
-    joined = counted.alias("f")
-    for name, (table, key) in tiers.items():
-        known = (F.col(f"f.{key}") == F.col(f"{name}.{key}")) & _valid_at(F.col("f.issued_at"), name)
-        joined = joined.join(F.broadcast(table.select(key, "known_from", "known_until", "mean").alias(name)), known, "left")
-
-    passed = (F.col("f.day") <= F.col("f.today")) & F.col("actual.day").isNotNull()
-    ahead, recent = F.col("ahead.day").isNotNull(), F.col("recent.mean").isNotNull()
-    weekend = F.when(day_of_week(F.col("f.day")) >= 5, s.weekend_price_factor).otherwise(1.0)
+    rows = counted.select(*SERIES, "day", F.col("f.wh").alias("wh"), F.col("f.issued_at").alias("issued_at")).withColumn("today", F.to_date("issued_at"))
+
+    changes = price_changes(elements)
+    actual = changes.where(F.col("indicator_id") == ACTUAL_PRICE_INDICATOR)
+    ahead = changes.where(F.col("indicator_id") == FORECAST_PRICE_INDICATOR)
+    later_days = F.sequence(F.date_add("day", 1), F.date_add("day", s.estimate_window_days))
+    recent = actual.select(F.explode(later_days).alias("today"), "fetched_at", *AMOUNTS)
+    for name, table, key in (("actual", actual, "day"), ("ahead", ahead, "day"), ("recent", recent, "today")):
+        rows = with_known(rows, known_prices(table, key), [key], "issued_at", "fetched_at", spread=SPREAD).withColumnRenamed("known", name)
+
+    passed = (F.col("day") <= F.col("today")) & F.col("actual").isNotNull()
+    ahead, recent = F.col("ahead").isNotNull(), F.col("recent.nonzero_mean").isNotNull()
+    weekend = F.when(day_of_week("day") >= 5, s.weekend_price_factor).otherwise(1.0)
     method = F.when(passed, "real_prices").when(ahead, "forecast").when(recent, "historical_estimation").otherwise("unavailable")
-    price = F.when(passed, F.col("actual.mean")).when(ahead, F.col("ahead.mean")).when(recent, F.col("recent.mean") * weekend)
-    return joined.select("f.site_id", "f.channel", "f.day", "f.wh", method.alias("method"), price.alias("price_eur_mwh")).withColumn(
+    price = F.when(passed, F.col("actual.mean")).when(ahead, F.col("ahead.mean")).when(recent, F.col("recent.nonzero_mean") * weekend)
+    return rows.select(*SERIES, "day", "wh", method.alias("method"), price.alias("price_eur_mwh")).withColumn(
         "cost_eur", F.col("wh") / 1_000_000.0 * F.col("price_eur_mwh")
     )
