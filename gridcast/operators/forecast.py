@@ -90,8 +90,11 @@ def serving_rows(
     serves the series' last row as training saw it: its day's weekday and
     month, that day's temperature and trailing temperature means, and lag k
     = the value k rows before the last row."""
-    t = targets.join(models, ["site_id", "horizon"])
-    rows = t.join(
+    if alignment == "serving":
+        # Targets are a few per site, so they take up the temperature before they meet
+        # the models.
+        targets = targets.withColumn("target_month", F.month("day")).join(monthly_means(weather), ["site_id", "target_month"], "left")
+    rows = targets.join(models, ["site_id", "horizon"]).join(
         state.select("site_id", "channel", "last_day", "mean_7", "std_7", "tail"),
         ["site_id", "channel"],
         "inner" if series_required else "left",
@@ -113,9 +116,7 @@ def serving_rows(
     else:
         rows = (
             rows.withColumn("dow", day_of_week("day"))
-            .withColumn("target_month", F.month("day"))
             .withColumn("lag_offset", F.lit(0))
-            .join(monthly_means(weather), ["site_id", "target_month"], "left")
             .withColumn("t_avg", F.col("t_month"))
             .withColumn("t_r7", F.col("t_month"))
             .withColumn("t_r30", F.col("t_month"))

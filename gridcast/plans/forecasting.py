@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.operators import forecast, requests, windows
+from gridcast.operators import forecast, requests, shared_models, windows
 from gridcast.plans.ingest import clean_readings, clean_weather
 from gridcast.plans.registry import current_models
 from gridcast.plans.requests import validated_requests
-from gridcast.session import shared_dir
-from gridcast.sources import cleaning, tables
+from gridcast.session import new_work_dir, shared_dir
+from gridcast.sources import cleaning, sinks, tables
 
 
 def series_state(spark: SparkSession, data_dir: str, models: DataFrame, asked: DataFrame | None = None) -> DataFrame:
@@ -67,3 +67,22 @@ def forecast_date(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "site_id", "last_day", F.col("init_date").alias("day")
     )
     return forecast.forecast_date(single, clean_weather(spark, data_dir), models, series_state(spark, data_dir, models, single))
+
+
+def forecast_new_series_to(spark: SparkSession, data_dir: str, out_dir: str, alignment: str = "serving") -> DataFrame:
+    """Train the models that meters of one name share, write them with their inputs,
+    intercept and coefficients into the new folder ``out_dir``, and forecast with them
+    as read back. ``alignment`` says which day's inputs they take."""
+    shared_dir(spark)
+    clean, weather = clean_readings(spark, data_dir), clean_weather(spark, data_dir)
+    shared = shared_models.fit_shared(shared_models.shared_examples(clean, weather))
+    path = sinks.sub(out_dir, "shared_models")
+    sinks.write_table(shared, path)
+    own = cleaning.keyed_model_runs(tables.read_model_runs(spark, data_dir))
+    state = windows.series_state(clean).checkpoint()
+    return shared_models.forecast_new_series(sinks.read_back(spark, path, shared), own, weather, state, alignment=alignment)
+
+
+def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next seven days of every series too new to have its own model."""
+    return forecast_new_series_to(spark, data_dir, new_work_dir(spark, "shared-models"))
