@@ -130,6 +130,7 @@ CASES = {
     "channel_share_trend": (advice.channel_share_trend, advice_sql.CHANNEL_SHARE_TREND_SQL, ["site_id", "channel", "month"]),
     "load_shift_savings": (advice.load_shift_savings, advice_sql.LOAD_SHIFT_SAVINGS_SQL, ["site_id", "channel"]),
     "forecast_backtest": (advice.forecast_backtest, advice_sql.FORECAST_BACKTEST_SQL, ["site_id", "channel", "horizon"]),
+    "stream_usage_alerts": (streams.stream_usage_alerts, streams_sql.STREAM_USAGE_ALERTS_SQL, ["site_id", "channel", "day"]),
     "forecast_cost": (advice.forecast_cost, advice_sql.FORECAST_COST_SQL, ["site_id", "channel", "day"]),
     "peer_comparison": (review.peer_comparison, review_sql.PEER_COMPARISON_SQL, ["site_id", "channel", "month"]),
     "retraining_review": (review.retraining_review, review_sql.RETRAINING_REVIEW_SQL, ["site_id", "channel", "horizon"]),

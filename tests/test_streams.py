@@ -3,6 +3,7 @@ land the rest, resume, and compare with the batch job over the whole feed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from datasets import dataset
 from gridcast.operators import registry
-from gridcast.sources import cleaning, tables
-from gridcast.streaming import upserts
+from gridcast.sources import cleaning, schemas, tables
+from gridcast.streaming import alerts, upserts
 
 
 def split_feed(spark, df, pieces: int) -> list[str]:
@@ -111,3 +112,30 @@ def test_registry_merge_resume_and_match_batch(spark):
     )
     expected = cleaning.current_models(raw).select(*registry.MODEL_KEY, "run_id", "entry_id", "model_name", "trained_at")
     assert same(upserts.read_registry_table(spark, work), expected)
+
+
+def test_alerts_are_revised_and_withdrawn(spark):
+    # made-up meter: the forecast is 100 Wh, its usual error 10 Wh
+    def moment(day, hour=0):
+        return dt.datetime(2023, 5, day, hour)
+
+    day = dt.date(2023, 5, 10)
+    forecasts = [(1, 1, "Oven", moment(9), 1, day, 100.0), (2, 1, "oven", moment(12), 1, day, 500.0), (3, 1, "oven", moment(9), 1, dt.date(2023, 5, 11), 100.0)]
+    stored = spark.createDataFrame(forecasts, "forecast_id long, site_id long, channel string, issued_at timestamp, horizon int, day date, wh double")
+    models = [(1, "oven", "1", moment(1), 1, 1, 10.0), (1, "oven", "1", moment(10), 2, 2, 999.0)]
+    runs = spark.createDataFrame(models, "site_id long, channel string, horizon string, trained_at timestamp, run_id long, entry_id long, rmse double")
+    feed_dir, work = (tempfile.mkdtemp(prefix="alerts-", dir="/tmp") for _ in range(2))
+
+    def alerts_after(*readings):
+        rows = spark.createDataFrame([(1, "Oven", *r, "gateway") for r in readings], schemas.METER_READINGS).coalesce(1)
+        land(split_feed(spark, rows, 1), feed_dir)
+        alerts.usage_alerts_stream(spark, feed_dir, stored, runs, work, os.path.join(work, "_progress"))
+        return {r.day.day: (r.wh, r.forecast_wh, r.usual_error, r.excess_wh) for r in alerts.read_alerts(spark, work).collect()}
+
+    next_day = dt.date(2023, 5, 11)
+    assert alerts_after((day, 120.0, moment(11)), (dt.date(2023, 5, 20), 9000.0, moment(21))) == {}
+    raised = alerts_after((day, 140.0, moment(11, 5)), (next_day, 60.0, moment(12)))
+    assert raised == {10: (140.0, 100.0, 10.0, 40.0), 11: (60.0, 100.0, 10.0, -40.0)}
+    assert alerts_after((day, 100.0, moment(11, 2))) == raised  # older than the reading that counts
+    assert alerts_after((day, 150.0, moment(11, 6)), (next_day, None, moment(13))) == {10: (150.0, 100.0, 10.0, 50.0)}
+    assert alerts_after((day, 130.0, moment(11, 7))) == {}  # three usual errors, not more
