@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gridcast.operators import training
+from gridcast.plans import features
 from gridcast.sources import cleaning, schemas
 
 D0 = dt.date(2023, 1, 1)
@@ -29,3 +30,9 @@ def test_days_due_are_never_broadcast(spark, capsys):
     days = training.usable_days(cleaning.clean_readings(raw), weather)
     assert {r.due for r in days.collect()} == {2}
     assert "SortMergeJoin" in (text := plan(days, capsys)) and "Broadcast" not in text
+
+
+def test_snapshot_rows_are_not_shuffled(spark, capsys):
+    raw, weather = made_up_feed(spark)
+    wide = features.snapshot_frame(cleaning.clean_readings(raw, cleaning.SITE_DAY), weather)
+    assert "Window" in (above := plan(wide, capsys).split("Exchange")[0]) and "Join" not in above
