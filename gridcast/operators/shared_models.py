@@ -14,7 +14,7 @@ from gridcast.config import DEFAULTS, Settings
 from gridcast.functions.columns import day_of_week
 from gridcast.operators.fleet import GROUP, least_squares
 from gridcast.operators.forecast import next_days, scored, serving_rows, site_last_days
-from gridcast.operators.training import cap_days
+from gridcast.operators.training import site_total
 from gridcast.operators.windows import SERIES, rolling_mean_col, rolling_temperature, series_window
 
 INPUTS = ["day_of_week", "month", "tavg", "tavg_rolling_7", "tavg_rolling_30", "rolling_7_mean"]
@@ -23,19 +23,24 @@ SHARED = ["channel", "horizon"]
 
 def shared_examples(clean: DataFrame, weather: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Inputs and target ``y`` of every series row and horizon, both present, on the
-    site-days within the cap on whole-site energy."""
+    site-days within the cap on whole-site energy.
+
+    What belongs to a site-day is added while rows are narrow. The examples so come out
+    clustered by series, and sums over them are small before they are shuffled."""
     ahead = series_window()
-    rows = clean.select(
+    site_days = clean.withColumn("within_cap", site_total(s) <= s.total_cap_wh).join(rolling_temperature(weather, s), ["site_id", "day"], "left")
+    rows = site_days.select(
         *SERIES,
-        "day",
-        "wh",
+        "within_cap",
+        "tavg",
+        "tavg_rolling_7",
+        "tavg_rolling_30",
         day_of_week("day").alias("day_of_week"),
         F.month("day").alias("month"),
         rolling_mean_col("wh", s.mean_window).alias("rolling_7_mean"),
         F.array(*(F.struct(F.lit(h).alias("horizon"), F.lead("wh", h).over(ahead).alias("y")) for h in range(1, s.max_horizon + 1))).alias("targets"),
     )
-    kept = cap_days(rows.join(rolling_temperature(weather, s), ["site_id", "day"]), s)
-    return kept.dropna(subset=INPUTS).select(*SERIES, *(F.col(c).cast("double").alias(c) for c in INPUTS), F.inline("targets")).where("y is not null")
+    return rows.where("within_cap").dropna(subset=INPUTS).select(*SERIES, *(F.col(c).cast("double").alias(c) for c in INPUTS), F.inline("targets")).where("y is not null")
 
 
 def fit_shared(examples: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import forecast, requests, shared_models, windows
-from gridcast.plans.ingest import clean_readings, clean_weather
+from gridcast.plans.ingest import clean_readings, clean_site_days, clean_weather
 from gridcast.plans.registry import current_models
 from gridcast.plans.requests import validated_requests
 from gridcast.session import new_work_dir, shared_dir
@@ -74,12 +74,12 @@ def forecast_new_series_to(spark: SparkSession, data_dir: str, out_dir: str, ali
     intercept and coefficients into the new folder ``out_dir``, and forecast with them
     as read back. ``alignment`` says which day's inputs they take."""
     shared_dir(spark)
-    clean, weather = clean_readings(spark, data_dir), clean_weather(spark, data_dir)
-    shared = shared_models.fit_shared(shared_models.shared_examples(clean, weather))
+    weather = clean_weather(spark, data_dir)
+    shared = shared_models.fit_shared(shared_models.shared_examples(clean_site_days(spark, data_dir), weather))
     path = sinks.sub(out_dir, "shared_models")
     sinks.write_table(shared, path)
     own = cleaning.keyed_model_runs(tables.read_model_runs(spark, data_dir))
-    state = windows.series_state(clean).checkpoint()
+    state = windows.series_state(clean_readings(spark, data_dir)).checkpoint()
     return shared_models.forecast_new_series(sinks.read_back(spark, path, shared), own, weather, state, alignment=alignment)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from gridcast.operators import training
+from gridcast.operators import shared_models, training
 from gridcast.plans import features
 from gridcast.sources import cleaning, schemas
 
@@ -36,3 +36,9 @@ def test_snapshot_rows_are_not_shuffled(spark, capsys):
     raw, weather = made_up_feed(spark)
     wide = features.snapshot_frame(cleaning.clean_readings(raw, cleaning.SITE_DAY), weather)
     assert "Window" in (above := plan(wide, capsys).split("Exchange")[0]) and "Join" not in above
+
+
+def test_shared_examples_are_not_shuffled(spark, capsys):
+    raw, weather = made_up_feed(spark)
+    wide = shared_models.shared_examples(cleaning.clean_readings(raw, cleaning.SITE_DAY), weather)
+    assert "Window" in (above := plan(wide, capsys).split("Exchange")[0]) and "Join" not in above
