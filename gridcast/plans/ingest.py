@@ -15,14 +15,25 @@ from gridcast.session import new_work_dir, shared_dir
 from gridcast.sources import cleaning, sinks, tables, wide
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+#: Raw readings that one task cleans, and keeps for the windows over their series.
+ROWS_PER_TASK = 1_000_000
+
+
+def reading_tasks(raw: DataFrame) -> int:
+    """Over how many tasks to deal stored readings. Their rows repeat each other so much
+    that their compressed size says little of the memory they take."""
+    return max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // ROWS_PER_TASK))
+
+
+def clean_readings(spark: SparkSession, data_dir: str, by: list[str] = cleaning.SERIES_KEY) -> DataFrame:
     """Clean readings of a dataset folder, clustered by series."""
-    return cleaning.clean_readings(tables.read_readings(spark, data_dir))
+    raw = tables.read_readings(spark, data_dir)
+    return cleaning.clean_readings(raw, by, reading_tasks(raw))
 
 
 def clean_site_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings clustered by site and day."""
-    return cleaning.clean_readings(tables.read_readings(spark, data_dir), cleaning.SITE_DAY)
+    return clean_readings(spark, data_dir, cleaning.SITE_DAY)
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +51,8 @@ def ingest_readings_to(spark: SparkSession, data_dir: str, root: str) -> DataFra
     """Sort out the raw readings in one pass and publish them under ``root``, where this
     run replaces the last one for readers (see ``stored_readings``). Returns the clean
     readings of this run."""
-    rows = cleaning.sorted_out_readings(tables.read_readings(spark, data_dir))
+    raw = tables.read_readings(spark, data_dir)
+    rows = cleaning.sorted_out_readings(raw, reading_tasks(raw))
     folder = sinks.publish(spark, root, lambda folder: sinks.write_table(rows, sinks.sub(folder, READINGS), ["taken"]))
     return cleaning.taken_readings(spark.read.parquet(sinks.sub(folder, READINGS)))
 
@@ -59,7 +71,8 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw reading rows not taken as they are, each with one reason."""
-    return cleaning.quarantine_readings(tables.read_readings(spark, data_dir))
+    raw = tables.read_readings(spark, data_dir)
+    return cleaning.quarantine_readings(raw, reading_tasks(raw))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +106,8 @@ def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, rows, missing values, gaps and label spellings of every series."""
-    return quality.channel_inventory(cleaning.clustered_readings(tables.read_readings(spark, data_dir)))
+    raw = tables.read_readings(spark, data_dir)
+    return quality.channel_inventory(cleaning.clustered_readings(raw, tasks=reading_tasks(raw)))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gridcast.operators import shared_models, training
-from gridcast.plans import features
+from gridcast.plans import features, ingest
 from gridcast.sources import cleaning, schemas
+from gridcast.sources.tables import table_path
 
 D0 = dt.date(2023, 1, 1)
 
@@ -42,3 +45,10 @@ def test_shared_examples_are_not_shuffled(spark, capsys):
     raw, weather = made_up_feed(spark)
     wide = shared_models.shared_examples(cleaning.clean_readings(raw, cleaning.SITE_DAY), weather)
     assert "Window" in (above := plan(wide, capsys).split("Exchange")[0]) and "Join" not in above
+
+
+def test_readings_are_dealt_by_their_number(spark, tmp_path, monkeypatch):
+    made_up_feed(spark, days=300)[0].withColumn("site_id", F.col("site_id") + F.dayofyear("day") % 50).write.parquet(table_path(str(tmp_path), "meter_readings"))
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 30)
+    for rows in (ingest.clean_readings(spark, str(tmp_path)), ingest.series_gaps(spark, str(tmp_path))):
+        assert rows.select(F.spark_partition_id()).distinct().count() > 8
