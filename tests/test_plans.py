@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gridcast.operators import shared_models, training
+from gridcast.operators import requests, shared_models, training
 from gridcast.plans import features, ingest
 from gridcast.sources import cleaning, schemas
 from gridcast.sources.tables import table_path
@@ -52,3 +52,21 @@ def test_readings_are_dealt_by_their_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "ROWS_PER_TASK", 30)
     for rows in (ingest.clean_readings(spark, str(tmp_path)), ingest.series_gaps(spark, str(tmp_path))):
         assert rows.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_use_of_ranges_is_not_shuffled(spark, capsys):
+    # Made-up readings: no row on day 2, no value on day 3.
+    stamp = dt.datetime(2023, 6, 1)
+    rows = [(1, c, D0 + dt.timedelta(d), None if d == 3 else k * (d + 1.0), stamp, "gateway") for c, k in (("Aggregate", 4), ("Fridge", 1)) for d in (0, 1, 3, 4)]
+    ranges = [(7, 0, 4), (8, 2, 3), (9, 2, 2), (10, 1, 3)]
+    asked = spark.createDataFrame([(i, 1, requests.HISTORY_TOOL, "ok", D0 + dt.timedelta(a), D0 + dt.timedelta(b)) for i, a, b in ranges], "request_id long, site_id long, tool string, status string, init_date date, end_date date")
+    used = requests.consumption_breakdown(asked, cleaning.clean_readings(spark.createDataFrame(rows, schemas.METER_READINGS)))
+    assert {(r.request_id, r.channel): tuple(r)[3:] for r in used.collect()} == {
+        (7, "aggregate"): (32.0, 3, 1.0),
+        (7, "fridge"): (8.0, 3, 0.25),
+        (8, "aggregate"): (None, 0, None),
+        (8, "fridge"): (None, 0, None),
+        (10, "aggregate"): (8.0, 1, 1.0),
+        (10, "fridge"): (2.0, 1, 0.25),
+    }
+    assert "entries" in (text := plan(used, capsys)) and "Exchange" not in text.split("SortMergeJoin")[0]
