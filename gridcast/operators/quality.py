@@ -91,10 +91,10 @@ def approx_usage_percentiles(clean: DataFrame, accuracy: int = 1000) -> DataFram
 
 
 def wide_daily(clean: DataFrame, weather: DataFrame) -> DataFrame:
-    """Day-per-row history: temperature plus a map of every channel's energy.
+    """Day-per-row history: temperature plus a map of every channel's energy, by name.
     A site-day map holds at most one entry per channel of the site."""
     per_day = clean.groupBy("site_id", "day").agg(
-        F.map_from_entries(F.collect_list(F.struct("channel", "wh"))).alias("wh_by_channel")
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("channel", "wh")))).alias("wh_by_channel")
     )
     return per_day.join(weather.select("site_id", "day", "tavg"), ["site_id", "day"], "full_outer").select(
         "site_id", "day", "tavg", F.coalesce("wh_by_channel", F.create_map().cast("map<string,double>")).alias("wh_by_channel")
