@@ -10,6 +10,7 @@ from gridcast.operators import requests, shared_models, training
 from gridcast.plans import features, ingest
 from gridcast.sources import cleaning, schemas
 from gridcast.sources.tables import table_path
+from gridcast.streaming import alerts
 
 D0 = dt.date(2023, 1, 1)
 
@@ -70,3 +71,14 @@ def test_use_of_ranges_is_not_shuffled(spark, capsys):
         (10, "fridge"): (2.0, 1, 0.25),
     }
     assert "entries" in (text := plan(used, capsys)) and "Exchange" not in text.split("SortMergeJoin")[0]
+
+
+def test_readings_are_judged_where_they_meet_their_forecasts(spark, capsys):
+    # Made-up readings and forecasts; the last one was issued too late.
+    at = [dt.datetime(2023, 1, 1, hour) for hour in range(4)]
+    readings = spark.createDataFrame([(1, "fridge", D0, 9.0, at[2]), (1, "oven", D0, 9.0, at[0]), (1, "lamp", D0, 9.0, at[2])], "site_id long, channel string, day date, wh double, received_at timestamp")
+    told = [("fridge", at[0], 1, 8.0), ("fridge", at[1], 2, 4.0), ("fridge", at[1], 3, 5.0), ("fridge", at[3], 4, 0.0), ("oven", at[0], 5, 0.0)]
+    expected = spark.createDataFrame([(1, c, D0, t, i, wh, 1.0) for c, t, i, wh in told], "site_id long, channel string, day date, issued_at timestamp, forecast_id long, forecast_wh double, usual_error double")
+    judged = alerts.judge(readings, expected)
+    assert plan(judged, capsys).count("Exchange") == 2
+    assert {r.channel: tuple(r)[3:] for r in judged.collect()} == {"fridge": (9.0, 5.0, 1.0, 4.0), "oven": (9.0, None, None, None)}
