@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import requests, shared_models, training
 from gridcast.plans import features, ingest
+from gridcast.plans import requests as request_plans
 from gridcast.sources import cleaning, schemas
 from gridcast.sources.tables import table_path
 from gridcast.streaming import alerts
@@ -73,6 +74,25 @@ def test_use_of_ranges_is_not_shuffled(spark, capsys):
     assert "entries" in (text := plan(used, capsys)) and "Exchange" not in text.split("SortMergeJoin")[0]
 
 
+def test_answers_are_dealt_by_their_number(spark, tmp_path, monkeypatch):
+    # Made-up requests, all for the same day of a site with many channels.
+    stamp = dt.datetime(2023, 6, 1)
+    readings = [(1, f"Circuit {c}", D0, float(c), stamp, "gateway") for c in range(200)]
+    args = (str(D0), str(D0), None, None, None, None)
+    asked = [(i, 1, stamp, requests.HISTORY_TOOL, args) for i in range(50)]
+    for name, rows, schema in (
+        ("meter_readings", readings, schemas.METER_READINGS),
+        ("site_weather", [(1, D0, 5.0)], schemas.SITE_WEATHER),
+        ("tool_requests", asked, schemas.BY_NAME["tool_requests"]),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(table_path(str(tmp_path), name))
+    monkeypatch.setattr(requests, "ANSWERS_PER_TASK", 500)
+    answers = request_plans.history_range(spark, str(tmp_path))
+    tasks = answers.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == answers.distinct().count() == 200 * 50
+    assert len(tasks) > 4 and max(t["count"] for t in tasks) < 200 * 50 / 2
+
+
 def test_readings_are_judged_where_they_meet_their_forecasts(spark, capsys):
     # Made-up readings and forecasts; the last one was issued too late.
     at = [dt.datetime(2023, 1, 1, hour) for hour in range(4)]
