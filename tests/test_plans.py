@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from gridcast.operators import requests, shared_models, training
+from gridcast.operators import fleet, requests, shared_models, training
 from gridcast.plans import features, ingest
 from gridcast.plans import requests as request_plans
 from gridcast.sources import cleaning, schemas
@@ -102,3 +102,12 @@ def test_readings_are_judged_where_they_meet_their_forecasts(spark, capsys):
     judged = alerts.judge(readings, expected)
     assert plan(judged, capsys).count("Exchange") == 2
     assert {r.channel: tuple(r)[3:] for r in judged.collect()} == {"fridge": (9.0, 5.0, 1.0, 4.0), "oven": (9.0, None, None, None)}
+
+
+def test_stored_models_are_never_broadcast(spark, tmp_path, capsys):
+    schema = "site_id long, channel string, horizon int, features array<string>, intercept double, coef array<double>, means array<double>"
+    spark.createDataFrame([(1, "fridge", 1, ["tavg"], 1.0, [2.0], [3.0])], schema).write.parquet(str(tmp_path / "models"))
+    examples = spark.createDataFrame([(1, "fridge", 1, D0, 5, 5, [4.0])], "site_id long, channel string, horizon int, day date, row_idx int, n_train int, x array<double>")
+    explained = fleet.explain_linear(examples, spark.read.parquet(str(tmp_path / "models")))
+    assert "SortMergeJoin" in (text := plan(explained, capsys)) and "Broadcast" not in text
+    assert [(row.base, row.forecast) for row in explained.collect()] == [(7.0, 9.0)]
